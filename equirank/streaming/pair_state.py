@@ -1,0 +1,40 @@
+"""Per-(rater, candidate) state for running candidate scores.
+
+This module is shipped to Python workers by value, so it depends on
+nothing but pandas and PySpark.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+STATE_SCHEMA = "sub_us long, response_id long, score long"
+DELTA_SCHEMA = "candidate_number long, d_raters long, d_sum long"
+
+
+def pair_delta(key: tuple, batches: Iterator[pd.DataFrame],
+               state: GroupState) -> Iterator[pd.DataFrame]:
+    """Compare the batch's newest response of one pair with the stored one.
+
+    State holds (submitted_at in microseconds, response_id, score). A newer
+    response emits the change it makes to its candidate's rater count and
+    score sum; an older one emits nothing.
+    """
+    best = None
+    for pdf in batches:
+        for sub, rid, score in zip(pdf["sub_us"], pdf["response_id"], pdf["score"]):
+            cand = (int(sub), int(rid), int(score))
+            if best is None or cand[:2] > best[:2]:
+                best = cand
+    if best is None:
+        return
+    old = state.get if state.exists else None
+    if old is not None and (int(old[0]), int(old[1])) >= best[:2]:
+        return
+    state.update(best)
+    d_raters, d_sum = (1, best[2]) if old is None else (0, best[2] - int(old[2]))
+    yield pd.DataFrame({"candidate_number": [int(key[1])], "d_raters": [d_raters],
+                        "d_sum": [d_sum]})
