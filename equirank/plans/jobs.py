@@ -19,6 +19,7 @@ from equirank.plans.pipeline import (
     rank_change_report,
     schedule_rows,
 )
+from equirank.plans import incremental
 from equirank.plans.reports import run_job
 from equirank.runtime import job_folder
 from equirank.sources.tables import load_session, read_table
@@ -328,3 +329,10 @@ def item_report_group_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_report_pooled_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scored_session(spark, data_dir)
     return rank_change_report(base.variant(baseline="pooled"), base)
+
+
+def incremental_round_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the session's forms into a ratings table one round at a time."""
+    s = load_session(spark, data_dir)
+    return incremental.incremental_round_merge(s.forms, s.members, s.candidates,
+                                               job_folder(spark, "incremental_round_merge"))
