@@ -201,9 +201,11 @@ def exact_quantiles(df: DataFrame, key: str, quantiles: Sequence[float]) -> Data
     Uses the distributed value positions: the element at 0-based position p
     is the distinct value whose [below, below + ties) contains p.
     """
-    pos = value_positions(df, key)
-    first = pos.agg(F.max("n").alias("n")).first()
-    n = first["n"] if first is not None and first["n"] is not None else 0
+    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
+                   F.count(key).alias("n")).first()
+    n = int(stats["n"]) if stats is not None else 0
+    bounds = None if not n else (float(stats["lo"]), float(stats["hi"]))
+    pos = value_positions(df, key, bounds=bounds)
     rows = []
     for i, q in enumerate(quantiles):
         p = (n - 1) * float(q)

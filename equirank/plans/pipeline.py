@@ -28,12 +28,18 @@ class ScoredSession:
     ``baseline`` picks the mean of rater shares (default) or the pooled share
     of all ratings; ``weight_scope`` picks the rater's weight summed over the
     groups rated (default) or the weight for the candidate's own group.
+    The cleaned ratings, the per-(rater, group) weights and the per-candidate
+    scores are each written once as tables in the shared folder
+    (``write_clean=False`` keeps the cleaned ratings lazy): every later stage
+    then scans a compact table instead of re-deriving it, and a lost
+    executor re-reads rather than recomputes.
     """
 
     def __init__(self, forms: DataFrame, members: DataFrame, candidates: DataFrame,
                  schedule: Sequence[tuple[float, float]] = DEFAULT_SCHEDULE,
                  above_last: float | None = None, baseline: str = "rater_shares",
-                 weight_scope: str = "summed", clean: DataFrame | None = None):
+                 weight_scope: str = "summed", clean: DataFrame | None = None,
+                 write_clean: bool = True):
         if baseline not in BASELINES:
             raise ValueError(f"baseline must be one of {BASELINES}")
         if weight_scope not in WEIGHT_SCOPES:
@@ -46,6 +52,7 @@ class ScoredSession:
         self.baseline_kind = baseline
         self.weight_scope = weight_scope
         self._clean = clean
+        self.write_clean = write_clean
 
     def with_schedule(self, schedule, above_last=None) -> "ScoredSession":
         """The same session weighted by another schedule, sharing cleaning."""
@@ -59,9 +66,12 @@ class ScoredSession:
 
     @cached_property
     def clean(self) -> DataFrame:
+        """The cleaned ratings; with ``write_clean`` written once as a table and re-read,
+        so every report of one job shares a single cleaning pass."""
         if self._clean is not None:
             return self._clean
-        return cleaning.clean_ratings(self.forms, self.members, self.candidates)
+        clean = cleaning.clean_ratings(self.forms, self.members, self.candidates)
+        return materialize(clean, "clean_ratings") if self.write_clean else clean
 
     @cached_property
     def sound_members(self) -> DataFrame:
@@ -87,7 +97,9 @@ class ScoredSession:
 
     @cached_property
     def weights(self) -> DataFrame:
-        return bias.rater_weights(self.deviation, self.schedule, self.above_last)
+        """Deviation, num_ratings and weight per (rater, group), written once."""
+        weights = bias.rater_weights(self.deviation, self.schedule, self.above_last)
+        return materialize(weights, "rater_weights")
 
     @cached_property
     def effective(self) -> DataFrame:
