@@ -1,10 +1,12 @@
 """Competition ranks, average-rank percentiles and exact quantiles at scale.
 
 An unpartitioned window would put every candidate in one task. Instead each
-ranking counts candidates per distinct value, cuts the value range into
-equal-width buckets, prefix-sums the (bounded) table of bucket totals, and
-runs the ordered window only inside each bucket over *distinct values*, so a
-heavily tied value is a single row. For a value x within its partition:
+ranking counts candidates per distinct value, maps each value to an
+order-preserving bucket (its binary exponent and the top bits of its
+mantissa, so the number of buckets is bounded whatever the data), prefix-sums
+the table of bucket totals, and runs the ordered window only inside each
+bucket over *distinct values*, so a heavily tied value is a single row. For a
+value x within its partition:
 
     below(x) = candidates with a smaller value,  ties(x) = candidates equal to x
     rank     = n - below - ties + 1               (best first, ties share)
@@ -16,13 +18,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equirank.functions.ratios import average_rank_percentile
 
 DEFAULT_BUCKETS = 1024
 
+# Buckets per octave of the order-preserving bucket function, and the offset
+# that keeps every positive value's bucket above zero (binary exponents of
+# finite doubles lie in [-1075, 1024]).
+OCTAVE_STEPS = 1024
+_OFFSET = 1076 * OCTAVE_STEPS + 1
+
+
+def order_bucket(value: Column, steps: int = OCTAVE_STEPS) -> Column:
+    """A long that never decreases as the finite double ``value`` grows.
+
+    Positive values map to ``exponent * steps + floor((mantissa - 1) * steps)``
+    (shifted above zero), negative values mirror that below zero, and zero is
+    0. Each octave holds ``steps`` buckets, so a bucket spans at most 1/steps
+    of its value's magnitude and there are at most about 2 * 2100 * steps
+    buckets in all. Rounding of log2 at an octave edge moves a value to the
+    neighbouring expression of the same bucket number, so order is kept.
+    """
+    def positive(x: Column) -> Column:
+        e = F.floor(F.log2(x))
+        m = F.floor((x / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(float(steps)))
+        return (e * F.lit(steps) + m + F.lit(_OFFSET)).cast("long")
+
+    v = value.cast("double")
+    return (F.when(v > 0, positive(v)).when(v < 0, -positive(-v))
+            .otherwise(F.lit(0).cast("long")))
+
 
 def _bounds(values: DataFrame, key: str) -> tuple[float, float] | None:
     row = values.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
@@ -58,8 +86,8 @@ def value_positions(df: DataFrame, key: str, parts: Sequence[str] = (),
     base = df.filter(F.col(key).isNotNull())
     counts = base.groupBy(*parts, key).agg(F.count(F.lit(1)).alias("ties"))
     if bounds is None:
-        bounds = _bounds(counts, key)
-    if bounds is None or bounds[0] == bounds[1]:
+        bucket = order_bucket(F.col(key))
+    elif bounds[0] == bounds[1]:
         bucket = F.lit(0).cast("long")
     else:
         lo, hi = bounds
@@ -108,34 +136,24 @@ class RankSpec:
 
 
 def rank_columns(df: DataFrame, id_col: str, specs: Sequence[RankSpec],
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Adds several rankings of ``df`` in one pass.
+                 steps: int = OCTAVE_STEPS) -> DataFrame:
+    """Adds several rankings of ``df`` in one pass, without any preliminary job.
 
     The rows are stacked once per ranking as (ranking, part, key), and all
     rankings share one value-count aggregate, one bucket prefix sum and one
     window inside buckets; a final aggregate on ``id_col`` turns the stacked
-    ranks back into columns, which are joined to ``df``.
+    ranks back into columns, which are joined to ``df``. Keys are finite
+    doubles.
     """
-    keys = sorted({s.key for s in specs})
-    bounds = value_ranges(df, keys)
     entries = []
-    bucket = None
     for i, spec in enumerate(specs):
         part = F.col(spec.part).cast("string") if spec.part else F.lit(None).cast("string")
         entries.append(F.struct(F.lit(i).alias("_rid"), part.alias("_part"),
                                 F.col(spec.key).cast("double").alias("_key")))
-        b = bounds[spec.key]
-        if b is None or b[0] == b[1]:
-            this = F.lit(0).cast("long")
-        else:
-            this = F.width_bucket(F.col("_key"), F.lit(b[0]), F.lit(b[1]),
-                                  F.lit(buckets)).cast("long")
-        cond = F.col("_rid") == i
-        bucket = F.when(cond, this) if bucket is None else bucket.when(cond, this)
     stacked = (df.select(id_col, F.explode(F.array(*entries)).alias("_e"))
                .select(id_col, "_e.*").filter(F.col("_key").isNotNull()))
     counts = (stacked.groupBy("_rid", "_part", "_key").agg(F.count(F.lit(1)).alias("ties"))
-              .withColumn("_bucket", bucket))
+              .withColumn("_bucket", order_bucket(F.col("_key"), steps)))
     totals = counts.groupBy("_rid", "_part", "_bucket").agg(F.sum("ties").alias("_bucket_n"))
     in_part = Window.partitionBy("_rid", "_part")
     earlier = in_part.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -127,7 +127,7 @@ def test_bucketed_ranks_equal_plain_windows(spark):
         F.col("id"), (F.col("id") % 3).cast("string").alias("g"),
         F.round(F.rand(7) * 4 + 1, 2).alias("v"))
     out = ranking.rank_columns(df, "id", [ranking.RankSpec("v", None, "r", "p"),
-                                          ranking.RankSpec("v", "g", "rg", "pg")], buckets=16)
+                                          ranking.RankSpec("v", "g", "rg", "pg")], steps=2)
     plain = df.select(
         "id", F.rank().over(Window.orderBy(F.col("v").desc())).alias("r0"),
         F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).alias("rg0"))
@@ -140,3 +140,18 @@ def test_exact_quantiles_interpolate(spark):
     got = {r["quantile"]: r["value"] for r in ranking.exact_quantiles(df, "x", [0.5, 0.9]).collect()}
     assert got[0.5] == 3.0
     assert got[0.9] == pytest.approx(4 + 0.6 * 6)
+
+
+def test_order_bucket_keeps_order(spark):
+    import random
+    rnd = random.Random(11)
+    values = [0.0, -0.0, 1.0, 2.0, 4.0, 0.5, -1.0, -2.0, 5e-324, -5e-324, 1.7976931348623157e308,
+              -1.7976931348623157e308, 3.0, 2.9999999999999996, 4.000000000000001]
+    values += [rnd.uniform(-10, 10) for _ in range(500)] + [rnd.lognormvariate(0, 30) for _ in range(200)]
+    values += [2.0 ** e * (1 + i / 7) for e in range(-60, 60, 7) for i in range(7)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    rows = df.select("v", ranking.order_bucket(F.col("v")).alias("b")).collect()
+    pairs = sorted((r["v"], r["b"]) for r in rows)
+    for (v1, b1), (v2, b2) in zip(pairs, pairs[1:]):
+        assert b1 <= b2, (v1, b1, v2, b2)
+    assert len({b for _, b in pairs}) > len(values) // 3
