@@ -44,17 +44,23 @@ def blend_final_score(scores: DataFrame, summary: DataFrame,
         (F.lit(rating_weight) * rating_part + F.lit(vote_weight) * vote_part).alias("final_score"))
 
 
-def final_standing(blend: DataFrame, ranks: DataFrame, tie_decimals: int = 12) -> DataFrame:
+def final_standing(blend: DataFrame, scores: DataFrame, tie_decimals: int = 12) -> DataFrame:
     """Rank candidates with a final score by it, overall and within their group.
 
-    Scores equal to ``tie_decimals`` places are ties.
+    Scores equal to ``tie_decimals`` places are ties. ``rank`` is the default
+    weighted rank among all scored candidates; all three rankings run in one
+    stacked pass (candidates without a final score drop out of the final
+    rankings only).
     """
-    kept = blend.filter(F.col("final_score").isNotNull()).withColumn(
-        "_key", F.round("final_score", tie_decimals))
-    out = rank_columns(kept, "candidate_number", [
+    keyed = blend.select("candidate_number", "candidate_group", "final_score",
+                         F.round("final_score", tie_decimals).alias("_key")).join(
+        scores.select("candidate_number", F.col("weighted_score").alias("_w")),
+        "candidate_number")
+    out = rank_columns(keyed, "candidate_number", [
         RankSpec("_key", None, "final_rank", "final_percentile"),
         RankSpec("_key", "candidate_group", "final_rank_by_group"),
+        RankSpec("_w", None, "rank"),
     ])
-    return out.join(ranks.select("candidate_number", "rank"), "candidate_number", "left").select(
+    return out.filter(F.col("final_score").isNotNull()).select(
         "candidate_number", "candidate_group", "final_score", "final_rank", "final_rank_by_group",
         "final_percentile", "rank")

@@ -294,7 +294,7 @@ def blend_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     ss = scored_session(spark, data_dir)
     summary = votes.vote_summary(read_table(spark, data_dir, "discussion_votes"))
-    return votes.final_standing(votes.blend_final_score(ss.scores, summary), ss.ranks)
+    return votes.final_standing(votes.blend_final_score(ss.scores, summary), ss.scores)
 
 
 # ------------------------------------------------------- report variants

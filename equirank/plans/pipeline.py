@@ -28,7 +28,7 @@ class ScoredSession:
     ``baseline`` picks the mean of rater shares (default) or the pooled share
     of all ratings; ``weight_scope`` picks the rater's weight summed over the
     groups rated (default) or the weight for the candidate's own group.
-    The cleaned ratings, the per-(rater, group) weights and the per-candidate
+    The cleaned ratings, the per-(rater, group) deviations and the per-candidate
     scores are each written once as tables in the shared folder
     (``write_clean=False`` keeps the cleaned ratings lazy): every later stage
     then scans a compact table instead of re-deriving it, and a lost
@@ -39,7 +39,7 @@ class ScoredSession:
                  schedule: Sequence[tuple[float, float]] = DEFAULT_SCHEDULE,
                  above_last: float | None = None, baseline: str = "rater_shares",
                  weight_scope: str = "summed", clean: DataFrame | None = None,
-                 write_clean: bool = True):
+                 write_clean: bool = True, deviation: DataFrame | None = None):
         if baseline not in BASELINES:
             raise ValueError(f"baseline must be one of {BASELINES}")
         if weight_scope not in WEIGHT_SCOPES:
@@ -52,12 +52,14 @@ class ScoredSession:
         self.baseline_kind = baseline
         self.weight_scope = weight_scope
         self._clean = clean
+        self._deviation = deviation
         self.write_clean = write_clean
 
     def with_schedule(self, schedule, above_last=None) -> "ScoredSession":
-        """The same session weighted by another schedule, sharing cleaning."""
+        """The same session weighted by another schedule, sharing cleaning and deviations."""
         return ScoredSession(self.forms, self.members, self.candidates, schedule, above_last,
-                             self.baseline_kind, self.weight_scope, clean=self.clean)
+                             self.baseline_kind, self.weight_scope, clean=self.clean,
+                             deviation=self.deviation)
 
     def variant(self, baseline: str | None = None, weight_scope: str | None = None):
         return ScoredSession(self.forms, self.members, self.candidates, self.schedule,
@@ -93,13 +95,16 @@ class ScoredSession:
 
     @cached_property
     def deviation(self) -> DataFrame:
-        return bias.rater_deviation(self.distribution, self.baseline)
+        """Deviation and num_ratings per (rater, group), written once; weights of any
+        schedule are a projection of this table."""
+        if self._deviation is not None:
+            return self._deviation
+        return materialize(bias.rater_deviation(self.distribution, self.baseline),
+                           "rater_deviation")
 
     @cached_property
     def weights(self) -> DataFrame:
-        """Deviation, num_ratings and weight per (rater, group), written once."""
-        weights = bias.rater_weights(self.deviation, self.schedule, self.above_last)
-        return materialize(weights, "rater_weights")
+        return bias.rater_weights(self.deviation, self.schedule, self.above_last)
 
     @cached_property
     def effective(self) -> DataFrame:
@@ -176,17 +181,22 @@ class ScoredSession:
 
 def rank_change_report(session: ScoredSession, base: ScoredSession,
                        with_percentiles: bool = False) -> DataFrame:
-    """Ranks of ``session``'s weighted score next to the default ranking's rank."""
-    scores = session.scores.select("candidate_number", "candidate_group", "weighted_score")
+    """Ranks of ``session``'s weighted score next to the default ranking's rank.
+
+    Both rankings run in one stacked pass over the candidates.
+    """
     pct = with_percentiles
-    out = ranking.rank_columns(scores, "candidate_number", [
+    scores = session.scores.select("candidate_number", "candidate_group", "weighted_score")
+    base_scores = base.scores.select("candidate_number",
+                                     F.col("weighted_score").alias("_base_score"))
+    both = scores.join(base_scores, "candidate_number", "left")
+    out = ranking.rank_columns(both, "candidate_number", [
         ranking.RankSpec("weighted_score", None, "rank", "percentile" if pct else None),
         ranking.RankSpec("weighted_score", "candidate_group", "rank_by_group",
                          "percentile_by_group" if pct else None),
+        ranking.RankSpec("_base_score", None, "_base_rank"),
     ])
-    base_rank = base.ranks.select("candidate_number", F.col("rank").alias("_base_rank"))
-    out = out.join(base_rank, "candidate_number", "left").withColumn(
-        "rank_change", (F.col("_base_rank") - F.col("rank")).cast("long"))
+    out = out.withColumn("rank_change", (F.col("_base_rank") - F.col("rank")).cast("long"))
     cols = ["candidate_number", "candidate_group", "weighted_score", "rank"]
     if with_percentiles:
         cols += ["percentile", "rank_by_group", "percentile_by_group"]
