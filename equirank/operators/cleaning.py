@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equirank.operators.rosters import candidate_versions, sound_candidates, sound_members
+from equirank.operators.rosters import sound_candidates, sound_members
 
 PAIR = ("rater_email", "candidate_number")
 LATEST_ORDER = ("submitted_at", "response_id")
@@ -219,9 +219,3 @@ def schema_check(forms: DataFrame, members: DataFrame, candidates: DataFrame,
         out = out.unionByName(p)
     return out.select("table_name", "column_name", F.col("rows").cast("long"),
                       F.col("nulls").cast("long"), F.col("invalid").cast("long"))
-
-
-def candidate_roster_groups(candidates: DataFrame) -> DataFrame:
-    """candidate_number, candidate_name, candidate_group of sound candidates."""
-    return candidate_versions(candidates).filter("sound").select(
-        "candidate_number", "candidate_name", "candidate_group")

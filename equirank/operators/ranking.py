@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from equirank.functions.ratios import average_rank_percentile
 
-DEFAULT_BUCKETS = 1024
-
 # Buckets per octave of the order-preserving bucket function, and the offset
 # that keeps every positive value's bucket above zero (binary exponents of
 # finite doubles lie in [-1075, 1024]).
@@ -59,41 +57,17 @@ def _bounds(values: DataFrame, key: str) -> tuple[float, float] | None:
     return float(row["lo"]), float(row["hi"])
 
 
-def value_ranges(df: DataFrame, keys: Sequence[str]) -> dict[str, tuple[float, float] | None]:
-    """Minimum and maximum of several columns in one small aggregate."""
-    aggs = []
-    for k in keys:
-        aggs += [F.min(k).alias(f"lo_{k}"), F.max(k).alias(f"hi_{k}")]
-    row = df.agg(*aggs).first()
-    out = {}
-    for k in keys:
-        lo, hi = (row[f"lo_{k}"], row[f"hi_{k}"]) if row is not None else (None, None)
-        out[k] = None if lo is None else (float(lo), float(hi))
-    return out
-
-
-def value_positions(df: DataFrame, key: str, parts: Sequence[str] = (),
-                    buckets: int = DEFAULT_BUCKETS,
-                    bounds: tuple[float, float] | None = None) -> DataFrame:
+def value_positions(df: DataFrame, key: str, parts: Sequence[str] = ()) -> DataFrame:
     """One row per distinct (parts, key): ties, below and n within ``parts``.
 
-    Rows with a null key are ignored. The value range is read with one small
-    aggregate; the bucket table has at most ``buckets + 2`` rows per partition
-    value, so the prefix sum over it is cheap and the overall table is
+    Rows with a null key are ignored. The bucket table is bounded by the
+    bucket function, so the prefix sum over it is cheap; the overall table is
     broadcast.
     """
     parts = list(parts)
     base = df.filter(F.col(key).isNotNull())
     counts = base.groupBy(*parts, key).agg(F.count(F.lit(1)).alias("ties"))
-    if bounds is None:
-        bucket = order_bucket(F.col(key))
-    elif bounds[0] == bounds[1]:
-        bucket = F.lit(0).cast("long")
-    else:
-        lo, hi = bounds
-        bucket = F.width_bucket(F.col(key).cast("double"), F.lit(lo), F.lit(hi),
-                                F.lit(buckets)).cast("long")
-    counts = counts.withColumn("_bucket", bucket)
+    counts = counts.withColumn("_bucket", order_bucket(F.col(key)))
     totals = counts.groupBy(*parts, "_bucket").agg(F.sum("ties").alias("_bucket_n"))
     in_part = Window.partitionBy(*parts)
     earlier = in_part.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -112,19 +86,6 @@ def value_positions(df: DataFrame, key: str, parts: Sequence[str] = (),
                       F.col("n").cast("long"))
 
 
-def with_rank(df: DataFrame, key: str, parts: Sequence[str] = (), rank_col: str = "rank",
-              percentile_col: str | None = None,
-              bounds: tuple[float, float] | None = None) -> DataFrame:
-    """Adds the competition rank by ``key`` descending (and the percentile) within ``parts``."""
-    pos = value_positions(df, key, parts, bounds=bounds)
-    cols = [*parts, key,
-            (F.col("n") - F.col("below") - F.col("ties") + 1).cast("long").alias(rank_col)]
-    if percentile_col:
-        cols.append(average_rank_percentile(F.col("below"), F.col("ties"), F.col("n"))
-                    .alias(percentile_col))
-    return df.join(pos.select(*cols), [*parts, key], "left")
-
-
 @dataclass(frozen=True)
 class RankSpec:
     """One ranking: by ``key`` descending, within ``part`` (None for overall)."""
@@ -219,11 +180,8 @@ def exact_quantiles(df: DataFrame, key: str, quantiles: Sequence[float]) -> Data
     Uses the distributed value positions: the element at 0-based position p
     is the distinct value whose [below, below + ties) contains p.
     """
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
-                   F.count(key).alias("n")).first()
-    n = int(stats["n"]) if stats is not None else 0
-    bounds = None if not n else (float(stats["lo"]), float(stats["hi"]))
-    pos = value_positions(df, key, bounds=bounds)
+    n = df.filter(F.col(key).isNotNull()).count()
+    pos = value_positions(df, key)
     rows = []
     for i, q in enumerate(quantiles):
         p = (n - 1) * float(q)

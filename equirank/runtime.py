@@ -49,9 +49,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(df.sparkSession, f"tables/{name}")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's checkpoint directory at the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))

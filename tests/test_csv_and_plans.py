@@ -56,7 +56,12 @@ def test_ranking_has_no_single_partition_exchange(spark, small_dir):
     assert "SinglePartition" not in plan_text(df)
 
 
-def test_parquet_scan_prunes_columns(spark, small_dir):
-    df = jobs.rater_mean(spark, small_dir)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "notes" not in text.split("ReadSchema")[-1] if "ReadSchema" in text else True
+def test_forms_scan_reads_only_needed_columns(spark, small_dir):
+    df = jobs.quarantined_forms(spark, small_dir)
+    scans = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n")
+             if "rating_forms.parquet" in line]
+    assert scans
+    for line in scans:
+        schema = line.split("ReadSchema:")[-1]
+        assert "notes" not in schema and "form_round" not in schema
+        assert "received_at" not in schema
