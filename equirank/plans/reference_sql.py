@@ -490,6 +490,73 @@ SELECT unnest([{_Q}]::DOUBLE[]) AS quantile, unnest(c) AS cutoff,
 FROM cuts""")
 
 
+def _variant_ranks(scores_cte: str, with_percentiles: bool) -> str:
+    pct = """,
+  (2 * (rank() OVER (ORDER BY v.ws) - 1) + count(*) OVER (PARTITION BY v.ws) + 1)
+    / (2.0 * count(*) OVER ()) AS percentile,
+  (2 * (rank() OVER (PARTITION BY v.g ORDER BY v.ws) - 1)
+     + count(*) OVER (PARTITION BY v.g, v.ws) + 1)
+    / (2.0 * count(*) OVER (PARTITION BY v.g)) AS percentile_by_group""" if with_percentiles else ""
+    return f"""
+SELECT v.candidate_number, v.g AS candidate_group, v.ws AS weighted_score,
+  rank() OVER (ORDER BY v.ws DESC) AS rank,
+  rank() OVER (PARTITION BY v.g ORDER BY v.ws DESC) AS rank_by_group{pct},
+  r.rank - rank() OVER (ORDER BY v.ws DESC) AS rank_change
+FROM {scores_cte} v JOIN ranks r USING (candidate_number)"""
+
+
+ITEM_REPORT_GROUP_MATCHED_SQL = _with(RANKS + """,
+gm AS (
+  SELECT c.candidate_number, any_value(c.candidate_group) AS g,
+    sum(c.score * w.weight_hundredths)::DOUBLE / sum(w.weight_hundredths)::DOUBLE AS ws
+  FROM clean c JOIN weights w USING (rater_email, candidate_group)
+  GROUP BY c.candidate_number)
+""", _variant_ranks("gm", True))
+
+ITEM_REPORT_POOLED_BASELINE_SQL = _with(RANKS + f""",
+pooled AS (
+  SELECT candidate_group, score,
+    count(*) / sum(count(*)) OVER (PARTITION BY candidate_group) AS baseline
+  FROM clean GROUP BY candidate_group, score),
+pdev AS (
+  SELECT x.rater_email, x.candidate_group,
+    round(sum(abs(x.share - p.baseline)), 9) AS deviation
+  FROM dense x JOIN pooled p USING (candidate_group, score) GROUP BY 1, 2),
+peff AS (
+  SELECT rater_email, sum({_weight_case('deviation')}) AS e FROM pdev GROUP BY 1),
+pscores AS (
+  SELECT c.candidate_number, any_value(c.candidate_group) AS g,
+    sum(c.score * p.e)::DOUBLE / sum(p.e)::DOUBLE AS ws
+  FROM clean c JOIN peff p USING (rater_email) GROUP BY c.candidate_number)
+""", _variant_ranks("pscores", False))
+
+_CALIBRATED_CASE = " ".join(
+    f"WHEN d.deviation <= cuts.c[{i + 1}] THEN {to_hundredths(w)}"
+    for i, (_, w) in enumerate(QUANTILE_WEIGHTS))
+
+CALIBRATED_ITEM_REPORT_SQL = _with(RANKS + f""",
+cuts AS (SELECT quantile_cont(deviation, [{_Q}]) AS c FROM deviation),
+ceff AS (
+  SELECT d.rater_email,
+    sum(CASE {_CALIBRATED_CASE} ELSE {to_hundredths(QUANTILE_WEIGHTS[-1][1])} END) AS e
+  FROM deviation d CROSS JOIN cuts GROUP BY d.rater_email),
+cscores AS (
+  SELECT c.candidate_number, any_value(c.candidate_group) AS g,
+    sum(c.score * x.e)::DOUBLE / sum(x.e)::DOUBLE AS ws
+  FROM clean c JOIN ceff x USING (rater_email) GROUP BY c.candidate_number)
+""", _variant_ranks("cscores", False))
+
+RATER_REPORT_SQL = _with(SCORES + """,
+rmeans AS (SELECT rater_email, avg(score) AS avg_score FROM clean GROUP BY 1)
+""", """
+SELECT w.rater_email, w.candidate_group,
+  (SELECT map_from_entries(list(struct_pack(k := d.score, v := d.share)))
+   FROM dist d WHERE d.rater_email = w.rater_email AND d.candidate_group = w.candidate_group)
+    AS shares,
+  w.num_ratings, w.deviation, w.weight_hundredths / 100.0 AS weight, m.avg_score
+FROM weights w JOIN rmeans m USING (rater_email)""")
+
+
 def schema_check_sql(columns: dict[str, list[str]]) -> str:
     """Per-column null and domain profile, one UNION ALL branch per column."""
     invalid = {
@@ -571,4 +638,8 @@ BY_JOB = {
     "blend_final_score": BLEND_FINAL_SCORE_SQL,
     "final_standing": FINAL_STANDING_SQL,
     "item_report_quarantined": ITEM_REPORT_QUARANTINED_SQL,
+    "item_report_group_matched": ITEM_REPORT_GROUP_MATCHED_SQL,
+    "item_report_pooled_baseline": ITEM_REPORT_POOLED_BASELINE_SQL,
+    "calibrated_item_report": CALIBRATED_ITEM_REPORT_SQL,
+    "rater_report": RATER_REPORT_SQL,
 }

@@ -131,3 +131,35 @@ def test_item_report_columns(session):
     rows = by_candidate(report)
     assert rows[5]["highest_rater"] in {"Rater L", "Rater M"}
     assert rows[1]["candidate_name"] == "Candidate 1"
+
+
+def test_strict_job_on_clean_inputs_writes_reports(spark):
+    import glob
+    import tempfile
+
+    from equirank.plans.reports import run_job
+    forms, members, candidates = mock_tables(spark)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    strict = run_job(forms, members, candidates, out, strict=True)
+    lenient = run_job(forms, members, candidates, out + "/q", strict=False)
+    assert strict.item_report.exceptAll(lenient.item_report).count() == 0
+    assert strict.item_report.count() == 10
+    audit = strict.audit.first()
+    assert audit["kept"] == 59 and audit["quarantined"] == 0
+    header = open(sorted(glob.glob(f"{out}/rater_report/part-*.csv"))[0]).readline().strip()
+    assert header.split(",")[:7] == ["rater_email", "candidate_group", "share_1", "share_2",
+                                     "share_3", "share_4", "share_5"]
+    first = open(sorted(glob.glob(f"{out}/item_report/part-*.csv"))[0]).readline().strip()
+    assert first.startswith("candidate_number,weighted_score,candidate_name")
+
+
+def test_strict_job_rejects_unknown_rater(spark):
+    import tempfile
+
+    from equirank.plans.reports import InputValidationError, run_job
+    forms, members, candidates = mock_tables(spark)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(InputValidationError, match="unknown_rater"):
+        run_job(forms, members.filter("member_email <> 'a'"), candidates, out + "/x", strict=True)
+    import os
+    assert not os.path.exists(out + "/x")
