@@ -90,11 +90,12 @@ def eligible_responses(forms: DataFrame, members: DataFrame, candidates: DataFra
 def cleaning_audit(forms: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row counting what cleaning removed; the counts add up to rows_read.
 
-    Copies are collapsed per (pair, response_id) and responses per pair, in
-    one shuffle on the pair; the rosters are then joined on pair-level rows.
+    Copies are collapsed per (pair, response_id), then responses per pair;
+    both aggregates combine map-side before their shuffle, so a response
+    delivered many times or a pair scored many times never lands whole in
+    one task. The rosters are then joined on pair-level rows.
     """
-    per_response = (forms.repartition(*PAIR)
-                    .groupBy(*PAIR, "response_id")
+    per_response = (forms.groupBy(*PAIR, "response_id")
                     .agg(F.count(F.lit(1)).alias("copies"),
                          F.max(F.col("score").isNull()).alias("no_score")))
     per_pair = per_response.groupBy(*PAIR).agg(

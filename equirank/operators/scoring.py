@@ -131,12 +131,12 @@ def candidate_controversy(clean: DataFrame) -> DataFrame:
 def raw_candidate_reach(forms: DataFrame) -> DataFrame:
     """Per candidate number on the forms: distinct responses and distinct exact emails.
 
-    Copies collapse in a first aggregate on (candidate, email, response); the
-    shuffle is on (candidate, email), so a popular candidate spreads over its
-    raters, and the final per-candidate aggregate is partial-aggregated.
+    Copies collapse in a first aggregate on (candidate, email, response) and
+    responses in a second on (candidate, email); every aggregate combines
+    map-side before its shuffle, so neither a popular candidate nor a pair
+    delivered many times lands whole in one task.
     """
-    per_pair = (forms.repartition("candidate_number", "rater_email")
-                .select("candidate_number", "rater_email", "response_id").distinct()
+    per_pair = (forms.select("candidate_number", "rater_email", "response_id").distinct()
                 .groupBy("candidate_number", "rater_email")
                 .agg(F.count(F.lit(1)).alias("_responses")))
     return per_pair.groupBy("candidate_number").agg(
