@@ -46,12 +46,17 @@ def distribution_pivot(dist: DataFrame, levels: Sequence[int] = (1, 2, 3, 4, 5))
 
 
 def group_baseline(dist: DataFrame) -> DataFrame:
-    """(candidate_group, score, baseline, raters): mean share, each rater counting once."""
-    raters = dist.groupBy("candidate_group").agg(F.count_distinct("rater_email").alias("raters"))
+    """(candidate_group, score, baseline, raters): mean share, each rater counting once.
+
+    Every rater's shares in a group sum to one, so the group's total share is
+    its number of raters (rounded away from float noise); one aggregate and a
+    window over the small (group, level) table give baseline and raters.
+    """
     sums = dist.groupBy("candidate_group", "score").agg(F.sum("share").alias("_share_sum"))
-    return sums.join(raters, "candidate_group").select(
+    raters = F.round(F.sum("_share_sum").over(Window.partitionBy("candidate_group"))).cast("long")
+    return sums.withColumn("raters", raters).select(
         "candidate_group", "score", (F.col("_share_sum") / F.col("raters")).alias("baseline"),
-        F.col("raters").cast("long"))
+        "raters")
 
 
 def pooled_baseline(clean: DataFrame) -> DataFrame:
@@ -68,8 +73,8 @@ def rater_deviation(dist: DataFrame, baseline: DataFrame) -> DataFrame:
 
     The baseline has one row per (group, level), so the join is a lookup.
     """
-    totals = baseline.groupBy("candidate_group").agg(F.sum("baseline").alias("_total"))
-    lookup = baseline.select("candidate_group", "score", "baseline").join(totals, "candidate_group")
+    total = F.sum("baseline").over(Window.partitionBy("candidate_group"))
+    lookup = baseline.select("candidate_group", "score", "baseline", total.alias("_total"))
     joined = dist.join(lookup, ["candidate_group", "score"])
     dev = (F.sum(F.abs(F.col("share") - F.col("baseline")) - F.col("baseline"))
            + F.first("_total"))
