@@ -107,10 +107,10 @@ def cleaning_audit(forms: DataFrame, members: DataFrame, candidates: DataFrame)
     raters = sound_members(members).select(
         F.col("member_email").alias("rater_email"), F.lit(True).alias("_rater_ok"))
     cands = sound_candidates(candidates).select("candidate_number", F.lit(True).alias("_cand_ok"))
-    judged = (per_pair.join(raters, "rater_email", "left").join(cands, "candidate_number", "left")
+    checked = (per_pair.join(raters, "rater_email", "left").join(cands, "candidate_number", "left")
               .withColumn("ok", F.col("_rater_ok").isNotNull() & F.col("_cand_ok").isNotNull()))
     ok = F.col("ok")
-    return judged.agg(
+    return checked.agg(
         F.sum("rows").alias("rows_read"),
         (F.sum("rows") - F.sum("responses")).alias("repeated_deliveries"),
         F.sum(F.when(~ok, F.col("responses")).otherwise(0)).alias("quarantined"),
@@ -167,9 +167,9 @@ def round_submission_summary(forms: DataFrame, rounds: DataFrame, members: DataF
     """Per round: responses, raters, late, incomplete, quarantined and the mean score."""
     resolved = resolve_responses(forms, members, candidates).dropDuplicates(["response_id"])
     closes = F.broadcast(rounds.select(F.col("round_no").alias("form_round"), "closes_at"))
-    judged = resolved.join(closes, "form_round", "left")
+    checked = resolved.join(closes, "form_round", "left")
     quarantined = F.col("reason").isNotNull()
-    per_round = judged.groupBy("form_round").agg(
+    per_round = checked.groupBy("form_round").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_distinct("rater_email").alias("raters"),
         F.count_if(F.col("submitted_at") > F.col("closes_at")).alias("late"),
