@@ -20,8 +20,8 @@ from equirank.plans.pipeline import (
     schedule_rows,
 )
 from equirank.plans import incremental
-from equirank.plans.reports import run_job
-from equirank.runtime import job_folder
+from equirank.plans.reports import run_job, write_rater_report
+from equirank.runtime import job_folder, materialize
 from equirank.sources.tables import load_session, read_table
 
 
@@ -38,11 +38,15 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unresolvable responses, written to their own table."""
     s = load_session(spark, data_dir)
-    return cleaning.quarantined_forms(s.forms, s.members, s.candidates)
+    return materialize(cleaning.quarantined_forms(s.forms, s.members, s.candidates),
+                       "quarantined_forms")
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine first (its own table), then write the cleaned ratings table."""
+    quarantined_forms(spark, data_dir)
     return scored_session(spark, data_dir).clean
 
 
@@ -144,7 +148,9 @@ def rater_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rater_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_session(spark, data_dir).rater_report
+    """The rater report, also written as a headed CSV folder with a column per score."""
+    return write_rater_report(scored_session(spark, data_dir).rater_report,
+                              job_folder(spark, "rater_report"))
 
 
 def mean_shift_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

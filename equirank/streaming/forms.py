@@ -222,7 +222,8 @@ def daily_window_counts(spark: SparkSession, source_dir: str, members: DataFrame
     dropped. Because forms arrive in received_at order and are received after
     they are submitted, a watermark on submitted_at one second beyond that
     lateness never passes a day that can still gain a counted response; the
-    watermark then finalizes the day and evicts its state.
+    watermark then finalizes the day and evicts its state, after which no
+    batch writes that day again. Each batch logs the days it changed.
     """
     stream = read_stream(spark, source_dir, RATING_FORMS, files_per_batch)
     resolved = resolve_responses(stream, members, candidates).dropDuplicates(["response_id"])
