@@ -57,7 +57,10 @@ def test_ranking_has_no_single_partition_exchange(spark, small_dir):
 
 
 def test_forms_scan_reads_only_needed_columns(spark, small_dir):
-    df = jobs.quarantined_forms(spark, small_dir)
+    from equirank.operators import cleaning
+    from equirank.sources.tables import load_session
+    s = load_session(spark, small_dir)
+    df = cleaning.quarantined_forms(s.forms, s.members, s.candidates)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n")
              if "rating_forms.parquet" in line]
     assert scans
