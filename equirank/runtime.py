@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,17 @@ RECOMMENDED_CONF = {
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Durable outputs, stream checkpoints and lineage cuts go here, never to a
-    machine-local temporary folder.
+    Durable outputs, stream checkpoints and lineage cuts go here. On a
+    cluster the setting is required. A ``local`` master runs on one machine,
+    whose disk is then the shared storage, so an unset folder there becomes
+    a fresh scratch folder for the session.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="equirank-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     return folder.rstrip("/")
