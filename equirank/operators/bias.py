@@ -103,6 +103,30 @@ def effective_rater_weight(weights: DataFrame) -> DataFrame:
              F.col("effective_hundredths").cast("long"), F.col("num_ratings").cast("long"))
 
 
+def rater_group_coverage(weights: DataFrame) -> DataFrame:
+    """Per rater: ratings per group, and how much summing over groups inflates the weight.
+
+    ``matched_hundredths`` is the rating-weighted mean of the rater's group
+    weights, the weight an average rating of theirs would carry if weighted
+    by its own group; ``inflation`` is effective_hundredths over it, so a
+    rater of three groups at equal weight shows 3.
+    """
+    per_rater = weights.groupBy("rater_email").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.sum("num_ratings").alias("num_ratings"),
+        F.map_from_entries(F.array_sort(F.collect_list(
+            F.struct("candidate_group", "num_ratings")))).alias("group_ratings"),
+        F.sum("weight_hundredths").alias("effective_hundredths"),
+        F.sum(F.col("num_ratings") * F.col("weight_hundredths")).alias("_nw"),
+    )
+    matched = F.col("_nw") / F.col("num_ratings")
+    return per_rater.select(
+        "rater_email", F.col("groups").cast("long"), F.col("num_ratings").cast("long"),
+        "group_ratings", F.col("effective_hundredths").cast("long"),
+        matched.alias("matched_hundredths"),
+        (F.col("effective_hundredths") / matched).alias("inflation"))
+
+
 def weight_level_counts(weights: DataFrame) -> DataFrame:
     """Rows per (group, weight) and per weight over all groups (group null)."""
     agg = weights.rollup("weight", "candidate_group").agg(

@@ -143,6 +143,10 @@ def weight_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.weight_level_counts(scored_session(spark, data_dir).weights)
 
 
+def rater_group_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bias.rater_group_coverage(scored_session(spark, data_dir).weights)
+
+
 def rater_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_session(spark, data_dir).rater_means
 

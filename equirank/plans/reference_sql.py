@@ -313,6 +313,15 @@ UNION ALL
 SELECT NULL, weight_hundredths / 100.0, count(*), count(DISTINCT rater_email), avg(deviation)
 FROM weights GROUP BY weight_hundredths""")
 
+RATER_GROUP_COVERAGE_SQL = _with(BIAS, """
+SELECT rater_email, count(*) AS groups, sum(num_ratings) AS num_ratings,
+  map_from_entries(list(struct_pack(k := candidate_group, v := num_ratings)
+                        ORDER BY candidate_group)) AS group_ratings,
+  sum(weight_hundredths) AS effective_hundredths,
+  sum(num_ratings * weight_hundredths) / sum(num_ratings) AS matched_hundredths,
+  sum(weight_hundredths) / (sum(num_ratings * weight_hundredths) / sum(num_ratings)) AS inflation
+FROM weights GROUP BY rater_email""")
+
 RATER_MEAN_SQL = _with(CLEAN, """
 SELECT rater_email, avg(score) AS avg_score, count(*) AS num_ratings, min(score) AS min_score,
        max(score) AS max_score
@@ -610,6 +619,7 @@ BY_JOB = {
     "effective_rater_weight": EFFECTIVE_RATER_WEIGHT_SQL,
     "weight_level_counts": WEIGHT_LEVEL_COUNTS_SQL,
     "rater_mean": RATER_MEAN_SQL,
+    "rater_group_coverage": RATER_GROUP_COVERAGE_SQL,
     "mean_shift_normalize": MEAN_SHIFT_NORMALIZE_SQL,
     "calibrate_cutoffs": CALIBRATE_CUTOFFS_SQL,
     "score_items": SCORE_ITEMS_SQL,

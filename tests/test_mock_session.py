@@ -163,3 +163,12 @@ def test_strict_job_rejects_unknown_rater(spark):
         run_job(forms, members.filter("member_email <> 'a'"), candidates, out + "/x", strict=True)
     import os
     assert not os.path.exists(out + "/x")
+
+
+def test_rater_group_coverage(session):
+    got = {r["rater_email"]: r for r in bias.rater_group_coverage(session.weights).collect()}
+    assert got["b"]["group_ratings"] == {"0": 1, "1": 2}
+    assert got["b"]["effective_hundredths"] == 60 and got["b"]["inflation"] == pytest.approx(2.0)
+    assert got["k"]["matched_hundredths"] == pytest.approx(95.0)
+    assert got["k"]["inflation"] == pytest.approx(190 / 95)
+    assert got["a"]["groups"] == 1 and got["a"]["inflation"] == pytest.approx(1.0)
