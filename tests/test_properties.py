@@ -64,3 +64,15 @@ def test_equal_weights_give_plain_mean(spark, small_dir):
     scores = flat.scores
     assert scores.filter(F.abs(F.col("weighted_score") - F.col("unweighted_score")) > 1e-12
                          ).count() == 0
+
+
+def test_unknown_rater_never_affects_candidates(spark, small_dir):
+    s = load_session(spark, small_dir)
+    base = ScoredSession(s.forms, s.members, s.candidates).ranks
+    # Made-up responses from an email that is on no roster.
+    intruder = (s.forms.limit(50)
+                .withColumn("rater_email", F.lit("nobody@invalid.example"))
+                .withColumn("response_id", F.col("response_id") + F.lit(10 ** 15))
+                .withColumn("score", F.lit(1).cast("long")))
+    polluted = ScoredSession(s.forms.unionByName(intruder), s.members, s.candidates).ranks
+    assert base.exceptAll(polluted).count() == 0 and polluted.exceptAll(base).count() == 0
