@@ -1,0 +1 @@
+"""Column expressions: the weight schedule, exact ratios and percentiles."""

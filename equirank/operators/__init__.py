@@ -1,0 +1 @@
+"""DataFrame operators: rosters, cleaning, bias, scoring, ranking and votes."""

@@ -1,0 +1 @@
+"""Pipelines: the scored session, the whole job, named jobs and reference SQL."""

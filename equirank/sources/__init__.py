@@ -1,0 +1 @@
+"""Readers and writers: table schemas, CSV exports, report sinks."""
