@@ -26,6 +26,26 @@ def vote_summary(votes: DataFrame) -> DataFrame:
     )
 
 
+def voter_conflicts(votes: DataFrame) -> DataFrame:
+    """Voters who cast different valid votes on the same candidate.
+
+    Every valid vote counts in the tally, so a voter who changed their mind
+    weighs twice; this lists them per (candidate, exact voter email) with
+    their votes, distinct values and the first and last vote by cast time.
+    """
+    valid = votes.dropDuplicates(["vote_id"]).filter(F.col("vote").isin(*VALID_VOTES))
+    order = F.struct("cast_at", "vote_id", "vote")
+    per_voter = valid.groupBy("candidate_number", "voter_email").agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.count_distinct("vote").alias("distinct_votes"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"))
+    return per_voter.filter(F.col("distinct_votes") > 1).select(
+        "candidate_number", "voter_email", F.col("votes").cast("long"),
+        F.col("distinct_votes").cast("long"), F.col("_first.vote").alias("first_vote"),
+        F.col("_last.vote").alias("last_vote"))
+
+
 def blend_final_score(scores: DataFrame, summary: DataFrame,
                       rating_weight: float = 2.0 / 3.0, vote_weight: float = 1.0 / 3.0,
                       low: float = 1.0, high: float = 5.0) -> DataFrame:

@@ -295,6 +295,10 @@ def vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return votes.vote_summary(read_table(spark, data_dir, "discussion_votes"))
 
 
+def voter_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return votes.voter_conflicts(read_table(spark, data_dir, "discussion_votes"))
+
+
 def blend_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ss = scored_session(spark, data_dir)
     summary = votes.vote_summary(read_table(spark, data_dir, "discussion_votes"))

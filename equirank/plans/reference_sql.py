@@ -461,6 +461,12 @@ SELECT candidate_group, count(*) AS candidates, sum(num_raters) AS ratings,
        avg(weighted_score) AS mean_weighted, avg(unweighted_score) AS mean_unweighted
 FROM scores GROUP BY candidate_group""")
 
+VOTER_CONFLICTS_SQL = """
+SELECT candidate_number, voter_email, count(*) AS votes, count(DISTINCT vote) AS distinct_votes,
+  arg_min(vote, (cast_at, vote_id)) AS first_vote, arg_max(vote, (cast_at, vote_id)) AS last_vote
+FROM (SELECT DISTINCT * FROM discussion_votes) WHERE vote IN (-1, 0, 1)
+GROUP BY candidate_number, voter_email HAVING count(DISTINCT vote) > 1"""
+
 VOTE_SUMMARY_SQL = _with(VOTES, "SELECT * FROM vote_summary")
 
 BLEND_FINAL_SCORE_SQL = _with(BLEND, "SELECT * FROM blend")
@@ -645,6 +651,7 @@ BY_JOB = {
     "summary_overall": SUMMARY_OVERALL_SQL,
     "summary_by_group": SUMMARY_BY_GROUP_SQL,
     "vote_summary": VOTE_SUMMARY_SQL,
+    "voter_conflicts": VOTER_CONFLICTS_SQL,
     "blend_final_score": BLEND_FINAL_SCORE_SQL,
     "final_standing": FINAL_STANDING_SQL,
     "item_report_quarantined": ITEM_REPORT_QUARANTINED_SQL,
