@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equirank.llm import exact_copies, pieces, shards, simhash, token_files
+from equirank.llm import exact_copies, pieces, quality_model, quality_rules, shards, simhash, token_files
 from equirank.runtime import job_folder
 from equirank.sources.tables import table_path
 
@@ -55,3 +55,13 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints are linked."""
     return simhash.near_copies(_read(spark, data_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be poor, and whether it stays."""
+    return quality_model.score_quality(_read(spark, data_dir, "documents"))
+
+
+def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and the verdict of the quality rules."""
+    return quality_rules.apply_rules(_read(spark, data_dir, "documents"))
