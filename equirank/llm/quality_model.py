@@ -85,26 +85,30 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = EM_ROU
 
     ``patterns`` has a row of votes for each pattern and ``counts`` the texts
     with it. Given whether a text is poor, labellers are taken to vote
-    independently; each has its own vote shares for good and for poor texts.
+    independently; each has its own vote shares for good and for poor texts. A
+    labeller that abstains tells nothing, so the prior share of poor texts stands.
     The start counts a text as poor by its share of poor votes.
     """
     poor, good = (patterns == POOR).sum(axis=1), (patterns == GOOD).sum(axis=1)
     posterior = (2 * poor + 0.1) / (2 * poor + good + 1)
-    one_hot = np.eye(3)[patterns]
+    cast = np.eye(3)[patterns][:, :, :ABSTAIN]
     for _ in range(rounds):
         logs = []
         for weight in (1 - posterior, posterior):
             mass = weight * counts
-            shares = np.einsum("p,plv->lv", mass, one_hot) + 0.5
+            shares = np.einsum("p,plv->lv", mass, cast) + 0.5
             shares /= shares.sum(axis=1, keepdims=True)
-            logs.append(np.log(mass.sum() + 1) + np.einsum("plv,lv->p", one_hot, np.log(shares)))
+            logs.append(np.log(mass.sum() + 1) + np.einsum("plv,lv->p", cast, np.log(shares)))
         posterior = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
     return posterior
 
 
 def hashed_features(shapes: Counter) -> tuple[list[int], list[float]]:
-    """Places and values of a text's features: the share of its words with each shape."""
-    n = max(sum(shapes.values()) - shapes[b"="], 1)
+    """Places and values of a text's features: the share of its words with each shape.
+
+    MIN_WORDS more words count as having no shape, so a few words are weak evidence.
+    """
+    n = sum(shapes.values()) - shapes[b"="] + MIN_WORDS
     return [crc32(shape) % FEATURES for shape in shapes], [count / n for count in shapes.values()]
 
 
@@ -150,15 +154,15 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            cast, places, values = [], [], []
+            patterns, places, values = [], [], []
             for text in batch.column("text").to_pylist():
                 shapes = word_shapes(text)
-                cast.append("".join(map(str, votes(text, shapes))))
+                patterns.append("".join(map(str, votes(text, shapes))))
                 place, value = hashed_features(shapes)
                 places.append(place)
                 values.append(value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("order"), pa.array(cast), pa.array(places, pa.list_(pa.int32())),
+                [batch.column("order"), pa.array(patterns), pa.array(places, pa.list_(pa.int32())),
                  pa.array(values, pa.list_(pa.float32()))], ["order", "votes", "places", "values"])
 
     voted = materialize(
