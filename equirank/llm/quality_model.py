@@ -173,7 +173,9 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
         return QualityModel(np.zeros(FEATURES + 1))
     posterior = dict(zip((row["votes"] for row in patterns), fit_labellers(
         np.array([list(map(int, row["votes"])) for row in patterns]), np.array([row["count"] for row in patterns]))))
-    rows = voted.orderBy("order", "votes").limit(training_rows).collect()
+    # Hashes are uniform, so about twice the training rows lie below this bound.
+    bound = int(min(2 * training_rows / sum(row["count"] for row in patterns), 1) * (2**64 - 1)) - 2**63
+    rows = voted.where(F.col("order") <= bound).orderBy("order", "votes").limit(training_rows).collect()
     features = np.zeros((len(rows), FEATURES))
     for at, row in enumerate(rows):
         np.add.at(features[at], row["places"], row["values"])

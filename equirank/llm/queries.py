@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equirank.llm import exact_copies, pieces, quality_model, quality_rules, shards, simhash, token_files
+from equirank.llm import (
+    class_model, exact_copies, license_scan, mixing, pieces, quality_model, quality_rules, shards, simhash, token_files,
+)
 from equirank.runtime import job_folder
 from equirank.sources.tables import table_path
 
@@ -15,6 +17,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SHARDS = 8
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +68,22 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and the verdict of the quality rules."""
     return quality_rules.apply_rules(_read(spark, data_dir, "documents"))
+
+
+def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates that bring the languages of all documents to their target shares of tokens.
+
+    Documents with a recorded language are the labelled table.
+    """
+    docs = _read(spark, data_dir, "documents")
+    return mixing.document_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_SHARES)
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return license_scan.find_licenses(_read(spark, data_dir, "documents"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a class-based bigram model of the training documents."""
+    return class_model.score_texts(_read(spark, data_dir, "documents"))

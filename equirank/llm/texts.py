@@ -59,10 +59,12 @@ class Words:
     """Words of several texts, found in one buffer.
 
     ``starts`` and ``ends`` are byte positions in ``data``; ``counts`` has the
-    number of words of each text.
+    number of words of each text, and text ``i`` lies between ``edges[i]`` and
+    ``edges[i + 1]``.
     """
 
     data: np.ndarray
+    edges: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     counts: np.ndarray
@@ -95,7 +97,7 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     closes = inside[:-1] & (~inside[1:] | begins[1:])
     ends = np.flatnonzero(closes) + 1
     counts = np.diff(np.searchsorted(starts, edges))
-    return Words(data, starts, ends, counts)
+    return Words(data, edges, starts, ends, counts)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
