@@ -37,16 +37,23 @@ class PieceCodec:
         self.table = ChunkTable(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        # The library adds the first mark itself, but not to an empty text.
-        ids = self.processor.encode([chunk[1:] for chunk in chunks], num_threads=1)
+        # Chunks come without their first mark. The library adds it, but not to an empty text.
+        ids = self.processor.encode(chunks, num_threads=1)
         return [found or [self.mark_id] for found in ids]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids with the begin and end ids, as little-endian 32-bit integers."""
-        chunks = [self.boundary.split(f" {text}") if text else [] for text in texts]
+        chunks = list(map(self._cut, texts))
         begin, end = (np.array([i], "<u4").tobytes() for i in (self.processor.bos_id(), self.processor.eos_id()))
         return [begin + ids + end for ids in self.table.join_ids(chunks)]
 
+    def _cut(self, text: str) -> list[str]:
+        if not text:
+            return []
+        if text.startswith(" ") or "  " in text or MARK in text:
+            return [chunk[1:] for chunk in self.boundary.split(f" {text}")]
+        return text.split(" ")
+
     def decode(self, ids: bytes) -> str:
         return self.processor.decode(np.frombuffer(ids, "<u4").tolist())
 

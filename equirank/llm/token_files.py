@@ -50,6 +50,7 @@ class ByteTokenizer:
     """
 
     boundary = re.compile(r"(?<=\S)(?= )")
+    space_run = re.compile(r"\s ")
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -57,16 +58,23 @@ class ByteTokenizer:
         tokenizer = Tokenizer.from_str(definition)
         self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = tokenizer.get_vocab_size()
-        self._encode = lambda texts: [
-            found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        self.table = ChunkTable(self._encode)
+        # A tuple holds the start of a text; all other chunks follow a space.
+        self.table = ChunkTable(lambda chunks: [found.ids for found in tokenizer.encode_batch_fast(
+            [chunk[0] if isinstance(chunk, tuple) else f" {chunk}" for chunk in chunks], add_special_tokens=False)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
+        return self.table.join_ids(list(map(self._cut, texts)))
+
+    def _cut(self, text: str) -> list:
         # A special token's own string may hold a space: such a text stays whole.
-        return self.table.join_ids([
-            [text] if any(token in text for token in self.special) else self.boundary.split(text)
-            for text in texts])
+        if any(token in text for token in self.special):
+            return [(text,)]
+        if text.startswith(" ") or self.space_run.search(text):
+            first, *others = self.boundary.split(text)
+            return [(first,), *(chunk[1:] for chunk in others)]
+        first, *others = text.split(" ")
+        return [(first,), *others]
 
 
 @lru_cache(maxsize=1)
@@ -85,31 +93,31 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
         definition = file.read()
     width = max(ByteTokenizer(definition).vocabulary - 1, end_id).bit_length()
 
-    def block(ids: list, counts: list[int], tokens: list[bytes]) -> pa.RecordBatch:
+    def block(first: int, ids: list, counts: list[int], tokens: list[bytes]) -> pa.RecordBatch:
         packed = pack_ids(np.frombuffer(b"".join(tokens), "<u4"), width)
         return pa.RecordBatch.from_arrays(
             [pa.array([ids], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64())),
-             pa.array([sum(counts)], pa.int64()), pa.array([width], pa.int32()), pa.array([packed], pa.binary())],
-            ["doc_ids", "doc_tokens", "tokens", "width", "packed"])
+             pa.array([first], pa.int64()), pa.array([sum(counts)], pa.int64()), pa.array([width], pa.int32()), pa.array([packed], pa.binary())],
+            ["doc_ids", "doc_tokens", "first", "tokens", "width", "packed"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = _tokenizer(definition), np.array([end_id], "<u4").tobytes()
-        ids, counts, tokens = [], [], []
+        first, ids, counts, tokens = 0, [], [], []
         for batch in text_slices(batches):
             found = [x + end for x in tokenizer.encode(batch.column("text").to_pylist())]
             ids += batch.column("doc_id").to_pylist()
             counts += [len(x) // 4 for x in found]
             tokens += found
             if sum(counts) >= BLOCK_TOKENS:
-                yield block(ids, counts, tokens)
-                ids, counts, tokens = [], [], []
+                yield block(first, ids, counts, tokens)
+                first, ids, counts, tokens = first + sum(counts), [], [], []
         if ids:
-            yield block(ids, counts, tokens)
+            yield block(first, ids, counts, tokens)
 
     (documents(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, "doc_ids array<long>, doc_tokens array<long>, tokens long, width int, packed binary")
-     .select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("block"), "*")
+     .mapInArrow(run, "doc_ids array<long>, doc_tokens array<long>, first long, tokens long, width int, packed binary")
+     .select(F.spark_partition_id().alias("part"), "*")
      .write.parquet(path))
 
 
@@ -117,16 +125,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the files below ``path``: ``doc_id``, ``start``, ``n_tokens``, ``ids``.
 
     ``start`` is the number of ids in all documents before it; ``ids`` holds
-    little-endian 32-bit integers. The starts of blocks come from the blocks'
-    token counts: summed within a file, and over the files before it (one row each).
+    little-endian 32-bit integers. A block knows its start within its file; the
+    starts of the files come from their token counts, one row for each file.
     """
     blocks = spark.read.parquet(path)
-    before = lambda window: F.coalesce(F.sum("tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    index = blocks.select("part", "block", "tokens")
-    parts = (index.groupBy("part").agg(F.sum("tokens").alias("tokens"))
-             .select("part", before(Window.orderBy("part")).alias("part_start")))
-    starts = (index.join(parts, "part")
-              .select("block", (F.col("part_start") + before(Window.partitionBy("part").orderBy("block"))).alias("start")))
+    before = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    files = (blocks.groupBy("part").agg(F.sum("tokens").alias("tokens"))
+             .select("part", F.coalesce(before, F.lit(0)).alias("file_start")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,5 +144,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(doc_ids, pa.int64()), pa.array(offsets[:-1] + first), pa.array(counts, pa.int64()),
                      pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    return (blocks.join(starts, "block").select("doc_ids", "doc_tokens", "width", "packed", "start")
+    return (blocks.join(F.broadcast(files), "part")
+            .select("doc_ids", "doc_tokens", "width", "packed", (F.col("first") + F.col("file_start")).alias("start"))
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))
