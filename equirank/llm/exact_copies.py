@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equirank.llm.tables import keep_rows
+from equirank.llm.tables import keep_rows, text_key
 from equirank.llm.texts import documents
 from equirank.runtime import materialize
 
@@ -47,7 +47,7 @@ def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     text counts as empty, and all empty texts are equal. Of equal texts the one
     with the most characters stays, then the smallest ``doc_id`` (null first),
     then one row of several with that id. Returns, for every row, ``doc_id``,
-    ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+    ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``text_key``.
 
     Digests that many rows share never meet in one task: their winners are
     found by a partial aggregate and broadcast (``counters`` rows at most). All
@@ -55,7 +55,8 @@ def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """
     rows = materialize(
         documents(docs).select(
-            "doc_id", F.monotonically_increasing_id().alias("row"), F.char_length("text").alias("chars"),
+            "doc_id", text_key().alias("text_key"), F.monotonically_increasing_id().alias("row"),
+            F.char_length("text").alias("chars"),
             F.sha2(F.regexp_replace("text", r"[\x20\x09-\x0D]+", ""), 256).alias("digest")),
         "text_digests")
     order = F.struct((-F.col("chars")).alias("less"), F.col("doc_id").alias("id"), F.col("row").alias("row"))
@@ -68,9 +69,11 @@ def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
              .select("*", F.min(order).over(group).alias("best"), F.count("*").over(group).alias("group_size")))
     return heavy.unionByName(light).select(
         "doc_id", F.col("best.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"))
+        (F.col("row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"), "text_key")
 
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """``docs`` with one row of each group of equal texts (see ``find_copies``)."""
-    return keep_rows(docs, materialize(find_copies(docs, counters).select("doc_id", "kept"), "kept_documents"))
+    rows = find_copies(docs, counters).groupBy("doc_id", "text_key").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    return keep_rows(docs, materialize(rows.where("kept"), "kept_documents"))

@@ -187,5 +187,5 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
     """``docs`` with each row as often as its number of copies says (see ``document_rates``)."""
     model = learn_domains(labelled, list(targets))
     mixture = fit_mixture(_memberships(docs, model), model, targets)
-    return (docs.withColumn("_copies", copies(mixture.column()).cast("int"))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).drop("_copies", "_copy"))
+    counted = docs.select(F.struct("*").alias("row"), copies(mixture.column()).cast("int").alias("copies"))
+    return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

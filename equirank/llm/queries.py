@@ -44,7 +44,7 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text, and which document of each stays."""
-    return exact_copies.find_copies(_read(spark, data_dir, "documents"))
+    return exact_copies.find_copies(_read(spark, data_dir, "documents")).drop("text_key")
 
 
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

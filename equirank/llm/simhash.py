@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equirank.llm.components import connected_components
-from equirank.llm.tables import keep_rows
+from equirank.llm.tables import keep_rows, text_key
 from equirank.llm.texts import documents, split_words, text_slices
 from equirank.runtime import materialize
 
@@ -48,15 +48,17 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits as a signed long) of every row."""
+    """``doc_id``, ``text_key`` and ``fingerprint`` (64 bits as a signed long) of every row."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = [fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "fingerprint"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(np.array(found, np.uint64).view(np.int64))],
+                ["doc_id", "text_key", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return documents(docs).mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    return documents(docs).withColumn("text_key", text_key()).mapInArrow(
+        run, f"doc_id {kind}, text_key long, fingerprint long")
 
 
 def _flips() -> np.ndarray:
@@ -173,6 +175,23 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "node long, other long")
 
 
+def group_rows(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``text_key``, ``fingerprint`` and ``first`` of every row.
+
+    ``first`` names the row that stands for the row's group: the smallest
+    ``doc_id`` (a null one only where there is no other), then the smallest key.
+    """
+    rows = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    prints = materialize(rows.groupBy("fingerprint").agg(F.min(name).alias("first")), "distinct_fingerprints")
+    reach = connected_components(near_links(prints.select("fingerprint"), max_bits))
+    named = (prints.join(reach, prints["fingerprint"] == reach["node"], "left")
+             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    groups = named.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "first")
+    return rows.join(groups, "fingerprint")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The group of near-duplicates of every row: ``doc_id``, ``fingerprint``, ``component_id``.
 
@@ -182,22 +201,18 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     empty; texts without words have fingerprint zero and are linked like any
     other. Rows with the same fingerprint, such as copies, are compared once.
     """
-    rows = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    reach = connected_components(near_links(prints.select("fingerprint"), max_bits))
-    named = (prints.join(reach, prints["fingerprint"] == reach["node"], "left")
-             .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(smallest, "component").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return group_rows(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one with the smallest ``doc_id``.
 
-    A group whose ids are all null keeps one of its rows.
+    Of several texts with that id the one with the smallest hash stays, and a
+    group whose ids are all null keeps one of its rows.
     """
-    groups = near_copies(docs, shingle_words, max_bits)
-    return keep_rows(docs, materialize(
-        groups.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")), "kept_documents"))
+    first = (group_rows(docs, shingle_words, max_bits)
+             .where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
+             .groupBy("doc_id", "text_key").agg(F.count("*").alias("copies")))
+    return keep_rows(docs, materialize(first, "kept_documents"))

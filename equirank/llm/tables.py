@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose decision in ``(doc_id, kept)`` is to stay, with their columns.
+def text_key() -> Column:
+    """A hash of the whole text, a null text as the empty one. It tells rows with the same ``doc_id`` apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
-    ``decisions`` has one row per row of ``docs``. Ids are compared null-safely.
-    Where rows share an id and only some of them stay, one row of that id stays.
+
+def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are named in ``chosen``, with all their columns.
+
+    ``chosen`` has the ``doc_id`` and ``text_key`` of each row that stays and
+    the number of its ``copies`` in ``docs``, of which one stays. Ids are
+    compared null-safely.
     """
-    ids = (decisions.groupBy(F.col("doc_id").alias("_id"))
-           .agg(F.count_if("kept").alias("_kept"), F.count("*").alias("_rows")).where("_kept > 0"))
-    kept = docs.join(ids.select("_id"), docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
-    return kept if ids.where("_kept < _rows").isEmpty() else kept.dropDuplicates(["doc_id"])
+    named = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_text"))
+    kept = (docs.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
+            .join(named, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_key") == F.col("chosen_text")),
+                  "left_semi"))
+    if not chosen.where("copies > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text_key"])
+    return kept.select("row.*")
