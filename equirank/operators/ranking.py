@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,13 +51,6 @@ def order_bucket(value: Column, steps: int = OCTAVE_STEPS) -> Column:
             .otherwise(F.lit(0).cast("long")))
 
 
-def _bounds(values: DataFrame, key: str) -> tuple[float, float] | None:
-    row = values.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return float(row["lo"]), float(row["hi"])
-
-
 def value_positions(df: DataFrame, key: str, parts: Sequence[str] = ()) -> DataFrame:
     """One row per distinct (parts, key): ties, below and n within ``parts``.
 
@@ -201,34 +195,28 @@ def exact_quantiles(df: DataFrame, key: str, quantiles: Sequence[float]) -> Data
                                  * (F.col("_v_hi") - F.col("_v_lo"))).alias("value")))
 
 
-def approx_rank(df: DataFrame, key: str, buckets: int = 1 << 16) -> DataFrame:
+def approx_rank(df: DataFrame, key: str, points: int = 400) -> DataFrame:
     """Approximate competition rank without a shuffle of the ranked rows.
 
-    Bucket totals with each bucket's value range (a table of at most
-    ``buckets + 2`` rows) are broadcast back, and the number of greater
-    values inside a row's own bucket is interpolated linearly. A row's error
-    is below the size of its bucket; a bucket holding one value is exact.
-    Equal values always get equal ranks.
+    About ``points`` quantiles of the values cut them into intervals. Rows at
+    and between the cut points are counted exactly. A row at a cut point gets
+    its exact rank, any other the middle rank of its interval, which is off by
+    half the interval's rows at most: about n / (2 * points), whatever the
+    values and however many are equal. Equal values get equal ranks, and a row
+    with a null key a null rank.
     """
-    base = df.filter(F.col(key).isNotNull())
-    bounds = _bounds(base, key)
-    if bounds is None or bounds[0] == bounds[1]:
-        bucket = F.lit(0).cast("long")
-    else:
-        bucket = F.width_bucket(F.col(key).cast("double"), F.lit(bounds[0]), F.lit(bounds[1]),
-                                F.lit(buckets)).cast("long")
-    tagged = df.withColumn("_bucket", bucket)
-    stats = tagged.filter(F.col(key).isNotNull()).groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min(key).alias("_min"), F.max(key).alias("_max"))
-    later = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_above", F.coalesce(F.sum("_cnt").over(later), F.lit(0)))
-    out = tagged.join(F.broadcast(stats), "_bucket", "left")
-    span = F.col("_max") - F.col("_min")
-    inside = F.when(span > 0, F.floor(F.col("_cnt") * (F.col("_max") - F.col(key)) / span)) \
-        .otherwise(F.lit(0))
-    inside = F.least(inside, F.col("_cnt") - 1)
-    return out.withColumn("approx_rank", (F.col("_above") + inside + 1).cast("long")).drop(
-        "_bucket", "_cnt", "_min", "_max", "_above")
+    shares = [i / points for i in range(points + 1)]
+    found = df.agg(F.percentile_approx(F.col(key).cast("double"), shares, 25 * points)).first()[0]
+    cuts = sorted(set(found or [0.0]))
+    placed = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="_value", outputCol="_interval",
+                        handleInvalid="keep").transform(df.withColumn("_value", F.col(key).cast("double")))
+    at_cut = F.array_contains(F.lit(cuts), F.col("_value"))
+    placed = placed.withColumn("_place", F.when(F.col(key).isNotNull(), 2 * F.col("_interval") + F.when(at_cut, 0).otherwise(1)))
+    above = Window.orderBy(F.col("_place").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (placed.where("_place is not null").groupBy("_place").agg(F.count(F.lit(1)).alias("_rows"))
+             .select("_place", (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1 + F.when(
+                 F.col("_place") % 2 == 1, F.floor((F.col("_rows") - 1) / 2)).otherwise(0)).cast("long").alias("approx_rank")))
+    return placed.join(F.broadcast(ranks), "_place", "left").drop("_place", "_interval", "_value")
 
 
 def extreme_raters(means: DataFrame, k: int = 5) -> DataFrame:

@@ -83,6 +83,10 @@ def duplicate_roster_keys(members: DataFrame, candidates: DataFrame) -> DataFram
         dupes(candidates, "candidate_number", "candidates"))
 
 
+# What strict validation looks for, in the order of its report.
+CHECKS = ("unknown_rater", "unknown_candidate", "repeated_member", "repeated_candidate", "null_group")
+
+
 def validate_inputs(forms: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every strict-mode violation as (check, key, occurrences); empty means valid."""
     roster_emails = members.select("member_email").distinct()

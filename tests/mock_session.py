@@ -1,7 +1,7 @@
-"""A tiny rating session: 59 ratings by 12 raters of 10 candidates in two groups.
+"""A small rating session, made up for the tests so that its results can be worked out by hand.
 
-Made up for the tests. Rows are delivered in matrix order, one rater after
-another, candidates ascending; ``None`` means no rating.
+Four raters rate two candidates of group "0" (11 and 12) and three of group
+"1" (21 to 23). Names hold spaces, quotes, commas and a line break.
 """
 
 from __future__ import annotations
@@ -10,41 +10,24 @@ import datetime as dt
 
 from equirank.sources.tables import CANDIDATES, MEMBERS, RATING_FORMS
 
-GROUPS = {1: "0", 2: "1", 3: "0", 4: "1", 5: "1", 6: "1", 7: "0", 8: "0", 9: "0", 10: "1"}
-
-MATRIX = {
-    "a": [3, None, None, None, None, None, None, None, None, None],
-    "b": [None, 1, 5, 2, None, None, None, None, None, None],
-    "e": [None, None, None, 5, None, None, None, None, None, None],
-    "f": [None, None, None, 4, None, None, None, None, None, None],
-    "g": [2, None, None, None, None, None, None, None, None, None],
-    "h": [None, 4, None, None, None, None, None, None, None, None],
-    "i": [None, 3, None, None, None, None, None, None, None, None],
-    "j": [1, 2, 3, 5, 4, 2, 5, 1, 3, 2],
-    "k": [4, 5, 1, 3, 2, 4, 1, 5, 2, 3],
-    "l": [2, 3, 4, 1, 5, 3, 1, 4, 2, 5],
-    "m": [3, 4, 2, 1, 5, 2, 4, 3, 1, 5],
-    "n": [4, 1, 5, 2, 3, 1, 2, 5, 4, 3],
-}
-
-START = dt.datetime(2026, 1, 18, 17, 0, 0)
-
-
-def form_rows():
-    rows, rid = [], 1
-    for rater, scores in MATRIX.items():
-        for item, score in enumerate(scores, start=1):
-            if score is None:
-                continue
-            t = START + dt.timedelta(minutes=rid)
-            rows.append((rid, t, t, rater, item, score, 1, None))
-            rid += 1
-    return rows
+NAMES = {"ana": 'Ana "Annie" Lee ', "ben": "Ben, Jr.", "cleo": " Cleo\nRay", "dov": "Dov \\ Katz"}
+
+CANDIDATE_GROUPS = {11: "0", 12: "0", 21: "1", 22: "1", 23: "1"}
+
+RATINGS = [
+    ("ana", 11, 4), ("ana", 12, 4), ("ana", 21, 5), ("ana", 22, 3),
+    ("ben", 11, 4), ("ben", 12, 2), ("ben", 22, 3), ("ben", 23, 3),
+    ("cleo", 11, 4), ("cleo", 12, 4), ("cleo", 21, 5), ("cleo", 23, 3),
+    ("dov", 12, 1),
+]
 
 
 def mock_tables(spark):
-    forms = spark.createDataFrame(form_rows(), RATING_FORMS)
-    members = spark.createDataFrame([(r, f"Rater {r.upper()}", 2026) for r in MATRIX], MEMBERS)
-    candidates = spark.createDataFrame([(i, f"Candidate {i}", g) for i, g in GROUPS.items()],
-                                       CANDIDATES)
-    return forms, members, candidates
+    """Forms, members and candidates of the session."""
+    at = dt.datetime(2031, 5, 2, 9)
+    forms = [(1000 + i, at, at, rater, candidate, score, 1, None)
+             for i, (rater, candidate, score) in enumerate(RATINGS)]
+    return (spark.createDataFrame(forms, RATING_FORMS),
+            spark.createDataFrame([(rater, name, 2033) for rater, name in NAMES.items()], MEMBERS),
+            spark.createDataFrame([(number, f"Candidate {number}", group)
+                                   for number, group in CANDIDATE_GROUPS.items()], CANDIDATES))

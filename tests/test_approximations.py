@@ -3,6 +3,7 @@
 from oracle import duckdb_rows
 from pyspark.sql import functions as F
 
+from equirank.operators import ranking
 from equirank.plans import jobs, reference_sql
 
 
@@ -44,3 +45,17 @@ def test_calibrated_report_uses_derived_schedule(spark, small_dir):
     base = jobs.rank_weighted(spark, small_dir)
     assert out.count() == base.count()
     assert out.filter(F.col("rank").isNull()).count() == 0
+
+
+def test_approx_rank_keeps_its_bound_with_an_outlier_and_ties(spark):
+    values = [i / 7919 for i in range(5000)] + [0.25] * 1500 + [1e12, -3.5, None]
+    table = spark.createDataFrame([(v,) for v in values], "score double")
+    known = sorted((v for v in values if v is not None), reverse=True)
+    exact = {}
+    for place, v in enumerate(known, start=1):
+        exact.setdefault(v, place)
+    rows = ranking.approx_rank(table, "score").collect()
+    assert len(rows) == len(values)
+    assert all(r["approx_rank"] is None if r["score"] is None
+               else abs(r["approx_rank"] - exact[r["score"]]) <= 0.01 * len(known) for r in rows)
+    assert len({(r["score"], r["approx_rank"]) for r in rows}) == len(exact) + 1

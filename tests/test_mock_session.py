@@ -1,34 +1,36 @@
-"""Golden values on the small mock session, derived by hand from the definitions."""
+"""Results on the small made-up session, worked out by hand from the definitions.
+
+Group "0": ana and cleo give only 4, ben half 4 and half 2, dov only 1. The mean
+shares are .625 for 4, .125 for 2 and .25 for 1, so ana, ben and cleo are off by
+.75 (weight .85) and dov by 1.5 (weight .30). Group "1": ana and cleo give half
+5 and half 3, ben only 3. The mean shares are 1/3 and 2/3, so ana and cleo are
+off by 1/3 (weight 1) and ben by 2/3 (weight .90).
+"""
 
 from fractions import Fraction
 
 import pytest
-from mock_session import mock_tables
+from mock_session import NAMES, mock_tables
 
 from equirank.operators import bias, scoring
 from equirank.plans.pipeline import ScoredSession
 
-WEIGHTED = {1: (2320, 800), 2: (2700, 860), 3: (2310, 800), 4: (2110, 860), 5: (2770, 740),
-            6: (1860, 740), 7: (1910, 740), 8: (2720, 740), 9: (1650, 740), 10: (2720, 740)}
-RANK = {1: 5, 2: 4, 3: 6, 4: 9, 5: 1, 6: 8, 7: 7, 8: 2, 9: 10, 10: 2}
-UNWEIGHTED_RANK = {1: 7, 2: 5, 3: 4, 4: 5, 5: 1, 6: 9, 7: 8, 8: 2, 9: 9, 10: 2}
-PERCENTILE = {1: .6, 2: .7, 3: .5, 4: .2, 5: 1.0, 6: .3, 7: .4, 8: .85, 9: .1, 10: .85}
-RANK_BY_GROUP = {1: 2, 2: 3, 3: 3, 4: 5, 5: 1, 6: 4, 7: 4, 8: 1, 9: 5, 10: 2}
-UNWEIGHTED_BY_GROUP = {1: 3, 2: 3, 3: 2, 4: 3, 5: 1, 6: 5, 7: 4, 8: 1, 9: 5, 10: 2}
-PERCENTILE_BY_GROUP = {1: .8, 2: .6, 3: .6, 4: .2, 5: 1.0, 6: .4, 7: .4, 8: 1.0, 9: .2, 10: .8}
-GROUP_MATCHED = {1: (1230, 430), 2: (1460, 460), 3: (1160, 400), 4: (1200, 460), 5: (1370, 370),
-                 6: (940, 370), 7: (970, 370), 8: (1350, 370), 9: (820, 370), 10: (1350, 370)}
-MEAN_SHIFTED = {1: 2.80, 2: 2.85, 3: 3.433333, 4: 2.85, 5: 3.76, 6: 2.36, 7: 2.72, 8: 3.72,
-                9: 2.52, 10: 3.56}
-STDDEV = {1: 1.112697, 2: 1.457738, 3: 1.632993, 4: 1.642081, 5: 1.303840, 6: 1.140175,
-          7: 1.816590, 8: 1.673320, 9: 1.140175, 10: 1.341641}
-EFFECTIVE = {"a": 30, "b": 60, "e": 30, "f": 30, "g": 30, "h": 30, "i": 30, "j": 120,
-             "k": 190, "l": 120, "m": 190, "n": 120}
-EXTREMES = {1: (1, {"j"}, 4, {"k", "n"}), 2: (1, {"b", "n"}, 5, {"k"}),
-            3: (1, {"k"}, 5, {"b", "n"}), 4: (1, {"l", "m"}, 5, {"e", "j"}),
-            5: (2, {"k"}, 5, {"l", "m"}), 6: (1, {"n"}, 4, {"k"}),
-            7: (1, {"k", "l"}, 5, {"j"}), 8: (1, {"j"}, 5, {"k", "n"}),
-            9: (1, {"m"}, 4, {"n"}), 10: (2, {"j"}, 5, {"l", "m"})}
+EFFECTIVE = {"ana": 185, "ben": 175, "cleo": 185, "dov": 30}
+# Sum of score times weight, and sum of weights.
+WEIGHTED = {11: (2180, 545), 12: (1860, 575), 21: (1850, 370), 22: (1080, 360), 23: (1080, 360)}
+RANK = {11: 2, 12: 3, 21: 1, 22: 4, 23: 4}
+UNWEIGHTED_RANK = {11: 2, 12: 5, 21: 1, 22: 3, 23: 3}
+PERCENTILE = {11: .8, 12: .6, 21: 1.0, 22: .3, 23: .3}
+RANK_BY_GROUP = {11: 1, 12: 2, 21: 1, 22: 2, 23: 2}
+UNWEIGHTED_BY_GROUP = {11: 1, 12: 2, 21: 1, 22: 2, 23: 2}
+PERCENTILE_BY_GROUP = {11: 1.0, 12: .5, 21: 1.0, 22: .5, 23: .5}
+GROUP_MATCHED = {11: (1020, 255), 12: (880, 285), 21: (1000, 200), 22: (570, 190), 23: (570, 190)}
+# With raters of four ratings or more shifted to a mean of 3 in each group; dov has one.
+MEAN_SHIFTED = {11: 10 / 3, 12: 2.25, 21: 4.0, 22: 2.5, 23: 2.5}
+STDDEV = {11: 0, 12: 1.5, 21: 0, 22: 0, 23: 0}
+EXTREMES = {11: (4, {"ana", "ben", "cleo"}, 4, {"ana", "ben", "cleo"}), 12: (1, {"dov"}, 4, {"ana", "cleo"}),
+            21: (5, {"ana", "cleo"}, 5, {"ana", "cleo"}), 22: (3, {"ana", "ben"}, 3, {"ana", "ben"}),
+            23: (3, {"ben", "cleo"}, 3, {"ben", "cleo"})}
 
 
 @pytest.fixture(scope="module")
@@ -40,16 +42,13 @@ def by_candidate(df):
     return {r["candidate_number"]: r for r in df.collect()}
 
 
-def test_clean_keeps_all_59(session):
-    assert session.clean.count() == 59
+def test_clean_keeps_every_rating(session):
+    assert session.clean.count() == 13
 
 
 def test_baselines(session):
     got = {(r["candidate_group"], r["score"]): r["baseline"] for r in session.baseline.collect()}
-    want = {"0": [.150, .250, .225, .150, .225], "1": [.130, .170, .220, .260, .220]}
-    for g, values in want.items():
-        for score, v in enumerate(values, start=1):
-            assert got[(g, score)] == pytest.approx(v)
+    assert got == pytest.approx({("0", 1): .25, ("0", 2): .125, ("0", 4): .625, ("1", 3): 2 / 3, ("1", 5): 1 / 3})
 
 
 def test_effective_weights(session):
@@ -61,7 +60,7 @@ def test_weighted_scores_are_exact_fractions(session):
     scores = by_candidate(session.scores)
     for item, (num, den) in WEIGHTED.items():
         assert scores[item]["weighted_score"] == num / den
-    assert scores[8]["weighted_score"] == scores[10]["weighted_score"]
+    assert scores[22]["weighted_score"] == scores[23]["weighted_score"]
 
 
 def test_weighted_sums(session):
@@ -101,7 +100,7 @@ def test_group_matched_weights(session):
 
 
 def test_mean_shift(session):
-    got = by_candidate(bias.mean_shift_normalize(session.clean))
+    got = by_candidate(bias.mean_shift_normalize(session.clean, min_ratings=4))
     for item, v in MEAN_SHIFTED.items():
         assert got[item]["mean_shifted_score"] == pytest.approx(v, abs=1e-6)
 
@@ -114,11 +113,11 @@ def test_controversy(session):
 
 def test_summaries(session):
     overall = session.summary_overall().first()
-    assert overall["mean_weighted"] == pytest.approx(2.979944, abs=1e-6)
-    assert overall["mean_unweighted"] == pytest.approx(3.019762, abs=1e-6)
+    assert overall["mean_weighted"] == pytest.approx((4 + 1860 / 575 + 5 + 3 + 3) / 5)
+    assert overall["mean_unweighted"] == pytest.approx(3.55)
     groups = {r["candidate_group"]: r for r in session.summary_by_group().collect()}
-    assert groups["0"]["mean_weighted"] == pytest.approx(2.854797, abs=1e-6)
-    assert groups["1"]["mean_unweighted"] == pytest.approx(3.11, abs=1e-6)
+    assert groups["0"]["mean_weighted"] == pytest.approx((4 + 1860 / 575) / 2)
+    assert groups["1"]["mean_unweighted"] == pytest.approx(11 / 3)
 
 
 def test_item_report_columns(session):
@@ -129,8 +128,9 @@ def test_item_report_columns(session):
         "rank", "unweighted_rank", "rank_diff", "percentile", "rank_by_group",
         "percentile_by_group", "unweighted_rank_by_group", "rank_diff_by_group"]
     rows = by_candidate(report)
-    assert rows[5]["highest_rater"] in {"Rater L", "Rater M"}
-    assert rows[1]["candidate_name"] == "Candidate 1"
+    assert rows[12]["lowest_rater"] == NAMES["dov"]
+    assert rows[12]["highest_rater"] in {NAMES["ana"], NAMES["cleo"]}
+    assert rows[11]["candidate_name"] == "Candidate 11"
 
 
 def test_strict_job_on_clean_inputs_writes_reports(spark):
@@ -143,9 +143,9 @@ def test_strict_job_on_clean_inputs_writes_reports(spark):
     strict = run_job(forms, members, candidates, out, strict=True)
     lenient = run_job(forms, members, candidates, out + "/q", strict=False)
     assert strict.item_report.exceptAll(lenient.item_report).count() == 0
-    assert strict.item_report.count() == 10
+    assert strict.item_report.count() == 5
     audit = strict.audit.first()
-    assert audit["kept"] == 59 and audit["quarantined"] == 0
+    assert audit["kept"] == 13 and audit["quarantined"] == 0
     header = open(sorted(glob.glob(f"{out}/rater_report/part-*.csv"))[0]).readline().strip()
     assert header.split(",")[:7] == ["rater_email", "candidate_group", "share_1", "share_2",
                                      "share_3", "share_4", "share_5"]
@@ -153,22 +153,26 @@ def test_strict_job_on_clean_inputs_writes_reports(spark):
     assert first.startswith("candidate_number,weighted_score,candidate_name")
 
 
-def test_strict_job_rejects_unknown_rater(spark):
-    import tempfile
-
+def test_strict_job_reports_every_violation(spark, tmp_path):
     from equirank.plans.reports import InputValidationError, run_job
     forms, members, candidates = mock_tables(spark)
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    with pytest.raises(InputValidationError, match="unknown_rater"):
-        run_job(forms, members.filter("member_email <> 'a'"), candidates, out + "/x", strict=True)
-    import os
-    assert not os.path.exists(out + "/x")
+    strangers = forms.limit(1).selectExpr("explode(sequence(1, 30)) as n", "*").selectExpr(
+        "response_id + 100 + n as response_id", "submitted_at", "received_at",
+        "concat('a stranger ', n) as rater_email", "candidate_number", "score", "form_round", "notes")
+    repeated = members.union(members.where("member_email = 'dov'"))
+    with pytest.raises(InputValidationError) as caught:
+        run_job(forms.union(strangers), repeated, candidates.where("candidate_number <> 23"), f"{tmp_path}/x")
+    error = caught.value
+    assert error.counts == {"unknown_rater": 30, "unknown_candidate": 1, "repeated_member": 1,
+                            "repeated_candidate": 0, "null_group": 0}
+    assert error.violations.count() == 32
+    assert all(text in str(error) for text in ("unknown_rater: 30", "'23' (2 rows)", "'dov' (2 rows)"))
+    assert not (tmp_path / "x").exists()
 
 
 def test_rater_group_coverage(session):
     got = {r["rater_email"]: r for r in bias.rater_group_coverage(session.weights).collect()}
-    assert got["b"]["group_ratings"] == {"0": 1, "1": 2}
-    assert got["b"]["effective_hundredths"] == 60 and got["b"]["inflation"] == pytest.approx(2.0)
-    assert got["k"]["matched_hundredths"] == pytest.approx(95.0)
-    assert got["k"]["inflation"] == pytest.approx(190 / 95)
-    assert got["a"]["groups"] == 1 and got["a"]["inflation"] == pytest.approx(1.0)
+    assert got["ben"]["group_ratings"] == {"0": 2, "1": 2}
+    assert got["ben"]["effective_hundredths"] == 175 and got["ben"]["inflation"] == pytest.approx(2.0)
+    assert got["ana"]["matched_hundredths"] == pytest.approx(92.5)
+    assert got["dov"]["groups"] == 1 and got["dov"]["inflation"] == pytest.approx(1.0)
