@@ -41,14 +41,14 @@ def incremental_round_merge(forms: DataFrame, members: DataFrame, candidates: Da
 
     The first round creates the table; each later round is one merge. The
     round numbers are a handful of values, read with one small aggregate.
+    Copies of a response share its round, so each merge cleans only its own round.
     """
-    eligible = eligible_responses(forms, members, candidates)
     rounds = [r["form_round"] for r in
-              eligible.select("form_round").distinct().orderBy("form_round").collect()]
+              forms.select("form_round").distinct().orderBy("form_round").collect()]
     table = None
     for version, rnd in enumerate(rounds):
-        batch = eligible.filter(F.col("form_round").eqNullSafe(F.lit(rnd)))
+        batch = eligible_responses(forms.filter(F.col("form_round").eqNullSafe(F.lit(rnd))), members, candidates)
         table = merge_batch(table_dir, version, batch, table)
     if table is None:
-        return eligible.select(*CLEAN_COLUMNS).filter(F.lit(False))
+        return eligible_responses(forms, members, candidates).select(*CLEAN_COLUMNS)
     return table

@@ -176,3 +176,10 @@ def test_rater_group_coverage(session):
     assert got["ben"]["effective_hundredths"] == 175 and got["ben"]["inflation"] == pytest.approx(2.0)
     assert got["ana"]["matched_hundredths"] == pytest.approx(92.5)
     assert got["dov"]["groups"] == 1 and got["dov"]["inflation"] == pytest.approx(1.0)
+
+
+def test_merging_a_batch_again_changes_nothing(session):
+    from equirank.plans.incremental import upsert
+    once = upsert(None, session.clean)
+    twice = upsert(once, session.clean)
+    assert once.count() == 13 and once.exceptAll(twice).count() == 0 and twice.count() == 13
