@@ -36,10 +36,10 @@ class PieceCodec:
         self.mark_id = self.processor.piece_to_id(MARK)
         self.table = ChunkTable(self._encode_chunks)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         # Chunks come without their first mark. The library adds it, but not to an empty text.
         ids = self.processor.encode(chunks, num_threads=1)
-        return [found or [self.mark_id] for found in ids]
+        return [np.array(found or [self.mark_id], "<u4").tobytes() for found in ids]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids with the begin and end ids, as little-endian 32-bit integers."""

@@ -10,9 +10,11 @@ file and from file to file.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from equirank.llm.chunks import ChunkTable
 from equirank.llm.texts import documents, text_slices
 
 BLOCK_TOKENS = 1 << 20
+JOINED_CHUNKS = 1024
+SPACE = "\u0120"  # how a byte-level vocabulary writes a space
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -55,12 +59,35 @@ class ByteTokenizer:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
-        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.vocabulary = tokenizer.get_vocab_size()
-        # A tuple holds the start of a text; all other chunks follow a space.
-        self.table = ChunkTable(lambda chunks: [found.ids for found in tokenizer.encode_batch_fast(
-            [chunk[0] if isinstance(chunk, tuple) else f" {chunk}" for chunk in chunks], add_special_tokens=False)])
+        # Spark runs a task on every core already; threads of the library's own would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.vocabulary = self.tokenizer.get_vocab_size()
+        self.after_space = np.zeros(self.vocabulary, bool)
+        self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+        self.table = ChunkTable(self._encode_chunks)
+
+    def _encode_chunks(self, chunks: list) -> list[bytes]:
+        """Ids of each chunk: a tuple holds the start of a text, all other chunks follow a space.
+
+        Chunks that have no other space and end in no white space are encoded
+        many at a time, as one text: each starts at the next token with a space.
+        """
+        plain = [isinstance(chunk, str) and chunk != "" and " " not in chunk and not chunk[-1].isspace()
+                 for chunk in chunks]
+        joined = [f" {chunk}" for chunk in compress(chunks, plain)]
+        alone = [chunk[0] if isinstance(chunk, tuple) else f" {chunk}"
+                 for chunk, together in zip(chunks, plain) if not together]
+        groups = ["".join(joined[at:at + JOINED_CHUNKS]) for at in range(0, len(joined), JOINED_CHUNKS)]
+        found = [np.array(one.ids, "<u4") for one in self.tokenizer.encode_batch_fast(
+            groups + alone, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *found[:len(groups)]])
+        edges = [*(4 * np.flatnonzero(self.after_space[ids])).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        together = map(data.__getitem__, map(slice, edges, edges[1:]))
+        others = (one.tobytes() for one in found[len(groups):])
+        return [next(together if is_plain else others) for is_plain in plain]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
