@@ -197,3 +197,26 @@ def mean_shift_normalize(clean: DataFrame, target: float = 3.0, min_ratings: int
         F.count(F.lit(1)).alias("num_raters"),
         F.count_if(shifted).alias("shifted_raters"),
     )
+
+
+def bloc_scoring(clean: DataFrame, members: DataFrame) -> DataFrame:
+    """How each class year marks each candidate group, next to everyone else.
+
+    A rating's gap is its score minus the mean score that raters outside the
+    class year gave the same candidate; a rating without any is left out.
+    Raters without a class year are in no bloc but count as everyone else. A
+    cleaned rating's rater has equal roster rows, so any of them gives the year.
+    """
+    years = members.groupBy("member_email").agg(F.max("class_year").alias("class_year"))
+    rated = clean.join(years, clean["rater_email"] == years["member_email"]).select(*clean.columns, "class_year")
+    everyone = Window.partitionBy("candidate_number")
+    blocs = rated.groupBy("candidate_number", "class_year").agg(F.count("*").alias("n"), F.sum("score").alias("sum"))
+    others = (blocs.select("candidate_number", "class_year", (F.sum("n").over(everyone) - F.col("n")).alias("n"),
+                           (F.sum("sum").over(everyone) - F.col("sum")).alias("sum"))
+              .where("n > 0").select("candidate_number", "class_year", (F.col("sum") / F.col("n")).alias("others_mean")))
+    by_rater = rated.join(others, ["candidate_number", "class_year"]).groupBy(
+        "class_year", "candidate_group", "rater_email").agg(
+        F.count("*").alias("n"), F.sum("score").alias("sum"), F.sum(F.col("score") - F.col("others_mean")).alias("gap"))
+    return by_rater.groupBy("class_year", "candidate_group").agg(
+        F.sum("n").alias("num_ratings"), F.count("*").alias("num_raters"),
+        (F.sum("sum") / F.sum("n")).alias("avg_score"), F.round(F.sum("gap") / F.sum("n"), 9).alias("avg_gap"))

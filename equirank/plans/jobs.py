@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equirank.functions.weights import QUANTILE_WEIGHTS
-from equirank.operators import bias, cleaning, ranking, rosters, scoring, votes
+from equirank.operators import bias, cleaning, panel, ranking, rosters, scoring, votes
 from equirank.plans.pipeline import (
     ScoredSession,
     calibrated_schedule,
     rank_change_report,
     schedule_rows,
 )
-from equirank.plans import incremental
-from equirank.plans.reports import run_job, write_rater_report
+from equirank.plans import incremental, standings
+from equirank.plans.reports import read_rater_csv, run_job, write_rater_report
 from equirank.runtime import job_folder, materialize
 from equirank.sources.tables import load_session, read_table
 
@@ -157,6 +157,19 @@ def rater_report(spark: SparkSession, data_dir: str) -> DataFrame:
                               job_folder(spark, "rater_report"))
 
 
+def rater_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rater report as its written CSV files hold it."""
+    folder = job_folder(spark, "rater_report")
+    write_rater_report(scored_session(spark, data_dir).rater_report, folder)
+    return read_rater_csv(spark, f"{folder}/rater_report")
+
+
+def bloc_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class year's marks of each candidate group against everyone else's."""
+    session = scored_session(spark, data_dir)
+    return bias.bloc_scoring(session.clean, session.members)
+
+
 def mean_shift_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.mean_shift_normalize(scored_session(spark, data_dir).clean)
 
@@ -272,6 +285,17 @@ def rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
         "unweighted_rank_by_group", "rank_diff_by_group")
 
 
+def standing_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores and ranks as they stood after each rating day."""
+    s = load_session(spark, data_dir, with_rounds=True)
+    return standings.standing_by_round(s.forms, s.members, s.candidates, s.rounds)
+
+
+def rank_panel_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading panel's entries by exact weighted mean."""
+    return panel.rank_entries(read_table(spark, data_dir, "panel_scores"), read_table(spark, data_dir, "panel_readers"))
+
+
 def top_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return ranking.top_movers(scored_session(spark, data_dir).ranks, k)
 

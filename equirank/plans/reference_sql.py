@@ -572,6 +572,32 @@ SELECT w.rater_email, w.candidate_group,
 FROM weights w JOIN rmeans m USING (rater_email)""")
 
 
+BLOC_SCORING_SQL = _with(CLEAN + """,
+rated AS (SELECT c.*, y.class_year FROM clean c
+  JOIN (SELECT member_email, max(class_year) class_year FROM members GROUP BY 1) y ON y.member_email = c.rater_email),
+gaps AS (SELECT a.*, a.score - (SELECT avg(b.score) FROM rated b WHERE b.candidate_number = a.candidate_number
+    AND b.class_year IS DISTINCT FROM a.class_year) gap
+  FROM rated a WHERE class_year IS NOT NULL)""", """
+SELECT class_year, candidate_group, count(*) num_ratings, count(DISTINCT rater_email) num_raters,
+  avg(score) avg_score, round(avg(gap), 9) avg_gap
+FROM gaps WHERE gap IS NOT NULL GROUP BY class_year, candidate_group""")
+
+# Exact while an entry's weights sum to less than 10^12: fractions then differ by more than 10^-24.
+RANK_PANEL_ENTRIES_SQL = """
+WITH last AS (
+  SELECT reader_id, entry_number, arg_max(score, score_id) score FROM panel_scores
+  WHERE score IS NOT NULL GROUP BY ALL),
+sums AS (
+  SELECT entry_number, sum(score * weight_units)::BIGINT weighted_sum, sum(weight_units)::BIGINT weight_sum
+  FROM last JOIN panel_readers USING (reader_id) WHERE weight_units >= 1 GROUP BY ALL),
+scored AS (
+  SELECT *, weighted_sum::DOUBLE / weight_sum::DOUBLE weighted_score,
+    (weighted_sum::HUGEINT * 1000000000000000000000000::HUGEINT) // weight_sum exact FROM sums)
+SELECT entry_number, weighted_sum, weight_sum, weighted_score, rank() OVER (ORDER BY exact DESC) "rank",
+  count(*) OVER (PARTITION BY exact) equal_fractions, count(*) OVER (PARTITION BY weighted_score) equal_doubles
+FROM scored"""
+
+
 def schema_check_sql(columns: dict[str, list[str]]) -> str:
     """Per-column null and domain profile, one UNION ALL branch per column."""
     invalid = {
@@ -601,6 +627,8 @@ SCHEMA_CHECK_SQL = schema_check_sql({
 
 # Job name -> reference SQL; jobs without an exact statement have no entry.
 BY_JOB = {
+    "bloc_scoring": BLOC_SCORING_SQL,
+    "rank_panel_entries": RANK_PANEL_ENTRIES_SQL,
     "validate_inputs": VALIDATE_INPUTS_SQL,
     "quarantined_forms": QUARANTINED_FORMS_SQL,
     "clean_ratings": CLEAN_RATINGS_SQL,

@@ -31,12 +31,27 @@ def _parse(raw, dtype: T.DataType):
     return raw.try_cast(dtype)
 
 
+def _file_order(raw: DataFrame) -> DataFrame:
+    """Adds ``_order``, a long that grows from row to row of a file and from file to file by name.
+
+    A file with records over several lines is read whole by one task, so the
+    task's row numbers follow its order.
+    """
+    names = sorted({path.rsplit("/", 1)[-1] for path in raw.inputFiles()})
+    files = raw.sparkSession.createDataFrame(list(enumerate(names)), "_file_no long, _file_name string")
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return (raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("_file_name"), row.alias("_row"))
+            .join(F.broadcast(files), "_file_name", "left")
+            .withColumn("_order", F.col("_file_no") * (1 << 33) + F.col("_row")))
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
-                   null_token: str = NULL_TOKEN) -> DataFrame:
+                   null_token: str = NULL_TOKEN, order: str | None = None) -> DataFrame:
     """Read a folder of headed CSV files into ``schema``, binding columns by name.
 
     Runs one validating pass; raises ``CsvParseError`` naming the file, the
-    column and the text of the first field that does not parse.
+    column and the text of the first field that does not parse. ``order`` names
+    a further column that grows in file order.
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("quote", '"').option("escape", '"').option("nullValue", null_token)
@@ -45,10 +60,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise CsvParseError(f"{path}: header lacks columns {missing}")
-    parsed = raw.select(
+    rows = _file_order(raw) if order else raw.select("*", F.col("_metadata.file_path").alias("_file"))
+    place = [F.col("_order").alias(order)] if order else []
+    parsed = rows.select(
         *[_parse(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
         *[F.col(f.name).alias(f"_raw_{f.name}") for f in schema.fields],
-        F.col("_metadata.file_path").alias("_file"))
+        "_file", *place)
     bad = None
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
@@ -64,7 +81,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
             row = first[0]
             raise CsvParseError(f"{row['_file']}: field {row['_bad']['column']!r} does not parse: "
                                 f"{row['_bad']['text']!r}")
-    return parsed.select(*[f.name for f in schema.fields])
+    return parsed.select(*[f.name for f in schema.fields], *[order] * bool(order))
 
 
 def read_form_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -60,12 +60,30 @@ FORM_ROUNDS = T.StructType(
     ]
 )
 
+PANEL_READERS = T.StructType(
+    [
+        T.StructField("reader_id", T.LongType()),
+        T.StructField("weight_units", T.LongType()),
+    ]
+)
+
+PANEL_SCORES = T.StructType(
+    [
+        T.StructField("score_id", T.LongType()),
+        T.StructField("reader_id", T.LongType()),
+        T.StructField("entry_number", T.LongType()),
+        T.StructField("score", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "rating_forms": RATING_FORMS,
     "members": MEMBERS,
     "candidates": CANDIDATES,
     "discussion_votes": DISCUSSION_VOTES,
     "form_rounds": FORM_ROUNDS,
+    "panel_readers": PANEL_READERS,
+    "panel_scores": PANEL_SCORES,
 }
 
 

@@ -6,7 +6,8 @@ import math
 
 import duckdb
 
-TABLES = ("rating_forms", "members", "candidates", "discussion_votes", "form_rounds")
+TABLES = ("rating_forms", "members", "candidates", "discussion_votes", "form_rounds",
+          "panel_readers", "panel_scores")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
