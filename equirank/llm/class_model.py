@@ -2,7 +2,8 @@
 
 Every word has a class, and a text's probability is the product, over its
 tokens, of the probability of the token's class after the class before it and
-of the token within its class. Classes come from exchange clustering.
+of the token within its class. Classes come from exchange clustering, in which
+every word that is not rare moves on its own.
 """
 
 from __future__ import annotations
@@ -20,14 +21,17 @@ from equirank.runtime import materialize
 
 CLASSES = 32
 MAX_SWEEPS = 20
-# Words with more than one in 2^18 of all tokens are frequent: there are 2^18 at most.
-FREQUENT_BITS = 18
-# What is clustered: the end of a text, the most frequent words one by one, and
-# all other words by their last three bytes, a final full stop or comma left out.
-WORD_UNITS = 1024
-ENDING_UNITS = 1023
-UNITS = 1 + WORD_UNITS + ENDING_UNITS
+# Words with so many tokens are clustered one by one, rarer and unknown ones by
+# their last three bytes, a final full stop or comma left out.
+MIN_COUNT = 20
+# Units are the end of a text, then the endings, then the words in order of their hash.
 END = 0
+ENDING_UNITS = 1023
+FIRST_WORD = 1 + ENDING_UNITS
+# So many of the most frequent words get their first class one by one, the others with their ending.
+START_WORDS = 1024
+# Sweeps go on while they raise the log-likelihood of a token by more than this.
+TOLERANCE = 1e-3
 
 
 def word_endings(words: Words) -> np.ndarray:
@@ -37,7 +41,7 @@ def word_endings(words: Words) -> np.ndarray:
     for back in (1, 2, 3):
         inside = ends - back >= words.starts
         ending[inside] = ending[inside] << np.uint64(8) | words.data[(ends - back)[inside]]
-    return (mix(ending) % np.uint64(ENDING_UNITS)).astype(np.int32) + 1 + WORD_UNITS
+    return (mix(ending) % np.uint64(ENDING_UNITS)).astype(np.int32) + 1
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -56,11 +60,10 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Frequent words in order of their hash, with their counts and units."""
+    """Frequent words in order of their hash, with their counts."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    units: np.ndarray
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word and whether it is there."""
@@ -82,7 +85,7 @@ def code_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             hashes, edges = words.hashes(), np.concatenate(([0], np.cumsum(words.counts)))
             place, found = vocabulary.find(hashes)
             units = word_endings(words)
-            units[found] = np.where(vocabulary.units[place[found]], vocabulary.units[place[found]], units[found])
+            units[found] = FIRST_WORD + place[found]
             logs = np.zeros(len(hashes))
             logs[found] = np.log10(vocabulary.counts[place[found]] + 1)
             add = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[edges])
@@ -91,37 +94,68 @@ def code_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(known.astype(np.int64)), pa.array(add(logs)),
                  pa.ListArray.from_arrays(pa.array((edges + np.arange(len(edges))).astype(np.int32)),
-                                          pa.array(np.insert(units, edges[1:], END).astype(np.int16))),
+                                          pa.array(np.insert(units, edges[1:], END).astype(np.int32))),
                  pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~found].view(np.int64)))],
                 ["doc_id", "held_out", "known", "log_counts", "units", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(run, f"doc_id {kind}, held_out boolean, known long, log_counts double, "
-                                 "units array<short>, rare array<long>")
+                                 "units array<int>, rare array<long>")
+
 
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Every unit with the one before it; a text starts after an END."""
+    units = batch.column("units").flatten().to_numpy()
+    return np.concatenate(([END], units[:-1]))[:len(units)], units
 
-def count_neighbours(coded: DataFrame) -> np.ndarray:
-    """How often each unit follows each other one; a text starts after an END."""
+
+def count_neighbours(coded: DataFrame, groups: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` groups follows each other one; ``groups`` has the group of each unit."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(UNITS * UNITS, np.int64)
+        total = np.zeros(size * size, np.int64)
         for batch in batches:
-            units = batch.column("units").flatten().to_numpy().astype(np.int64)
-            total += np.bincount(np.concatenate(([END], units[:-1]))[:len(units)] * UNITS + units, minlength=len(total))
+            left, right = _pairs(batch)
+            total += np.bincount(groups[left].astype(np.int64) * size + groups[right], minlength=len(total))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
             [pa.array(found.astype(np.int32)), pa.array(total[found])], ["pair", "n"])
 
     rows = (coded.select("units").mapInArrow(run, "pair int, n long")
             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(UNITS * UNITS, np.int64)
+    counts = np.zeros(size * size, np.int64)
     counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return counts.reshape(UNITS, UNITS)
+    return counts.reshape(size, size)
 
 
 def _entropy(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _likelihood(table: np.ndarray) -> float:
+    """The part of the log-likelihood that depends on the classes."""
+    return _entropy(table).sum() - _entropy(table.sum(axis=0)).sum() - _entropy(table.sum(axis=1)).sum()
+
+
+def exchange_gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """What a unit adds to the log-likelihood in every class, up to a constant.
+
+    ``table`` counts class bigrams without the unit, ``after`` and ``before`` the
+    classes next to it, and ``own`` the unit next to itself. Leading axes are for
+    several units, each with a table of its own.
+    """
+    plain, own = _entropy(table), np.asarray(own)[..., None]
+    gain = (_entropy(table + after[..., None, :]) - plain).sum(axis=-1)
+    gain += (_entropy(table + before[..., :, None]) - plain).sum(axis=-2)
+    # The unit's own row and column cross in one cell.
+    here = np.diagonal(table, axis1=-2, axis2=-1)
+    gain += _entropy(here + after + before + own) - _entropy(here + after) - _entropy(here + before) + _entropy(here)
+    # Classes that the unit's neighbours are in gain tokens wherever it goes; that part is equal for all.
+    rows, columns = table.sum(axis=-1), table.sum(axis=-2)
+    gain -= _entropy(rows + after.sum(axis=-1, keepdims=True) + before + own) - _entropy(rows + before)
+    gain -= _entropy(columns + before.sum(axis=-1, keepdims=True) + after + own) - _entropy(columns + after)
+    return gain
+
+
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = MAX_SWEEPS) -> np.ndarray:
     """The class of each unit, by exchange clustering.
 
@@ -148,16 +182,7 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = MA
             table[home] -= after
             table[:, home] -= before
             table[home, home] -= own
-            # The gain of every class, with the unit's own row and column added to it.
-            here = np.diagonal(table)
-            gain = (_entropy(table + after) - _entropy(table)).sum(axis=1)
-            gain += (_entropy(table + before[:, None]) - _entropy(table)).sum(axis=0)
-            gain += _entropy(here + after + before + own) - _entropy(here + after) - _entropy(here + before) + _entropy(here)
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
-            gain -= _entropy(rows + after.sum() + before + own) - _entropy(rows)
-            gain -= _entropy(columns + before.sum() + after + own) - _entropy(columns)
-            # Classes that the unit's neighbours are in gain tokens wherever it goes; that part is equal for all.
-            gain += _entropy(rows + before) - _entropy(rows) + _entropy(columns + after) - _entropy(columns)
+            gain = exchange_gains(table, after, before, own)
             best = int(np.argmax(gain))
             best = best if gain[best] > gain[home] + 1e-6 else home
             table[best] += after
@@ -170,6 +195,81 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = MA
     return owner
 
 
+def find_moves(coded: DataFrame, owner: np.ndarray, table: np.ndarray) -> pa.Table:
+    """The units that fit another class better while all others stay: ``unit``, ``class`` and ``gain``.
+
+    Each unit's neighbours are counted by class over all texts.
+    """
+    classes = len(table)
+    width = 2 * classes + 1
+    names = [f"n{i}" for i in range(width)]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (units.astype(np.int64) for units in _pairs(batch))
+            same = left == right
+            keys, counts = np.unique(np.concatenate((
+                left[~same] * width + owner[right[~same]], right[~same] * width + classes + owner[left[~same]],
+                left[same] * width + 2 * classes)), return_counts=True)
+            units, first = np.unique(keys // width, return_index=True)
+            edges = np.append(first, len(keys))
+            for at in range(0, len(units), 1 << 14):
+                part = units[at:at + (1 << 14)]
+                begin, end = edges[at], edges[at + len(part)]
+                rows = np.zeros((width, len(part)), np.int64)
+                rows[keys[begin:end] % width, np.searchsorted(part, keys[begin:end] // width)] = counts[begin:end]
+                yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, rows)], ["unit", *names])
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                units = batch.column("unit").to_numpy()
+                rows = np.stack([batch.column(name).to_numpy() for name in names], axis=1).astype(np.float64)
+                after, before, own = rows[:, :classes], rows[:, classes:-1], rows[:, -1]
+                each, home = np.arange(len(units)), owner[units]
+                rest = np.repeat(table[None].astype(np.float64), len(units), axis=0)
+                rest[each, home] -= after
+                rest[each, :, home] -= before
+                rest[each, home, home] -= own
+                gains = exchange_gains(rest, after, before, own)
+                best = gains.argmax(axis=1)
+                gain = gains[each, best] - gains[each, home]
+                moves = gain > 1e-6
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(units[moves]), pa.array(best[moves].astype(np.int32)), pa.array(gain[moves])],
+                    ["unit", "class", "gain"])
+
+    return (coded.select("units").mapInArrow(count, ", ".join(["unit int", *(f"{name} long" for name in names)]))
+            .groupBy("unit").agg(*(F.sum(name).alias(name) for name in names))
+            .mapInArrow(choose, "unit int, class int, gain double").toArrow())
+
+
+def refine_classes(coded: DataFrame, owner: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
+    """Exchange clustering of all units at once, from the classes in ``owner``; also returns the class bigrams.
+
+    In a sweep every unit chooses its class while the others stay. Units that
+    move together can spoil each other's gain: if the likelihood does not rise,
+    only the half with the largest gains moves, and so on.
+    """
+    table = count_neighbours(coded, owner, classes)
+    rise = np.inf
+    while rise > TOLERANCE * table.sum():
+        moves = find_moves(coded, owner, table)
+        order = np.argsort(-moves["gain"].to_numpy(), kind="stable")
+        units, targets = moves["unit"].to_numpy()[order], moves["class"].to_numpy()[order]
+        rise = 0
+        while len(units) and rise <= 0:
+            moved = owner.copy()
+            moved[units] = targets
+            found = count_neighbours(coded, moved, classes)
+            rise = _likelihood(found) - _likelihood(table)
+            units, targets = units[:len(units) // 2], targets[:len(targets) // 2]
+        if rise > 0:
+            owner, table = moved, found
+    return owner, table
+
+
 def transition_logs(pairs: np.ndarray, owner: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """log10 of the probability of each class after each other, mixed with its own share as one more count."""
     member = np.eye(classes)[owner]
@@ -197,30 +297,33 @@ def score_texts(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as stri
     by_ending = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect()
     tokens = sum(row["n"] for row in by_ending) + trained
     types = sum(row["types"] for row in by_ending) + (trained > 0)
-    often = F.lit(tokens) < F.col("n") * (1 << FREQUENT_BITS)
+    often = F.col("n") >= MIN_COUNT
     frequent = words.where(often).toArrow()
     hashes, counts, endings = (frequent[name].to_numpy() for name in ("word", "n", "ending"))
     hashes = hashes.view(np.uint64)
-    units = np.zeros(len(hashes), np.int32)
-    top = np.lexsort((hashes, -counts))[:WORD_UNITS]
-    units[top] = np.arange(1, len(top) + 1)
     order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order], counts[order], units[order])
+    hashes, counts, endings = hashes[order], counts[order], endings[order]
+    vocabulary = Vocabulary(hashes, counts)
 
     coded = materialize(
         code_texts(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()), "coded_texts")
-    pairs = count_neighbours(coded.where("not held_out"))
-    owner = exchange_classes(pairs, classes)
-    after = transition_logs(pairs, owner, classes)
+    training = coded.where("not held_out")
+    start = np.concatenate((np.arange(FIRST_WORD), endings)).astype(np.int32)
+    top = np.lexsort((hashes, -counts))[:START_WORDS]
+    start[FIRST_WORD + top] = FIRST_WORD + np.arange(len(top))
+    first = exchange_classes(count_neighbours(training, start, FIRST_WORD + START_WORDS), classes)
+    owner, table = refine_classes(training, first[start].astype(np.min_scalar_type(classes)), classes)
+    after = transition_logs(table, np.arange(classes), classes)
 
     # Tokens and distinct words of each unit, then of each class.
-    n, kinds = np.zeros(UNITS), np.zeros(UNITS)
+    n, kinds = np.zeros(len(owner)), np.ones(len(owner))
+    kinds[:FIRST_WORD] = 0
     n[END], kinds[END] = trained, trained > 0
     for row in by_ending:
         n[row["ending"]], kinds[row["ending"]] = row["n"], row["types"]
-    np.subtract.at(n, endings[top], counts[top])
-    np.subtract.at(kinds, endings[top], 1)
-    n[units[top]], kinds[units[top]] = counts[top], 1
+    np.subtract.at(n, endings, counts)
+    np.subtract.at(kinds, endings, 1)
+    n[FIRST_WORD:] = counts
     size = np.log10(np.bincount(owner, n, classes) + np.bincount(owner, kinds, classes) + 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

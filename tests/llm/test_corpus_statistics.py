@@ -80,6 +80,16 @@ def test_language_model_counts_and_scores(make_docs, odd_docs, no_docs):
     assert class_model.score_texts(no_docs).count() == 0
 
 
+def test_every_word_that_is_not_rare_has_a_class_of_its_own(make_docs):
+    # Made-up words of two kinds in turn, all with one ending and about equally frequent.
+    chance = np.random.default_rng(5)
+    rows = [(i, " ".join(f"{'ab'[at % 2]}{chance.integers(1500)}xyz" for at in range(600))) for i in range(250)]
+    unseen = [r for r in class_model.score_texts(make_docs(rows)).collect() if r["held_out"]]
+    gain = sum(r["score"] - r["base_score"] for r in unseen) / sum(r["n_tokens"] for r in unseen)
+    # Knowing the kind of the next word halves the choice.
+    assert gain > 0.8 * math.log10(2)
+
+
 def test_transitions_are_probabilities():
     pairs = np.random.default_rng(1).integers(0, 5, (40, 40))
     owner = class_model.exchange_classes(pairs, 6)
