@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -46,10 +48,11 @@ def shingle_hashes(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Template:
-    """A notice: its licence and the hashes of its shingles."""
+    """A notice: its licence, the hashes of its shingles and its numbers."""
 
     license: str
     shingles: np.ndarray
+    numbers: frozenset[bytes]
 
     @property
     def window(self) -> int:
@@ -57,6 +60,11 @@ class Template:
         return 1 << (len(self.shingles) - 1).bit_length()
 
 
+def version_numbers(text: bytes) -> frozenset[bytes]:
+    """The numbers that are words or stand after a hyphen or v, 3.0 being 3."""
+    return frozenset(re.sub(rb"(\.0)+$", b"", number) for number in re.findall(rb"(?<![\w.])v?(\d+(?:\.\d+)*)(?!\w)", text))
+
+
 def read_templates(notices: Mapping[str, Sequence[str]]) -> list[Template]:
     """Templates of the notices; each needs five words."""
     templates = []
@@ -66,7 +74,7 @@ def read_templates(notices: Mapping[str, Sequence[str]]) -> list[Template]:
             shingles = np.unique(found[found != _NONE])
             if not len(shingles):
                 raise ValueError(f"a notice of {name} has fewer than {SHINGLE_WORDS} words")
-            templates.append(Template(name, shingles))
+            templates.append(Template(name, shingles, version_numbers(text.encode())))
     return templates
 
 
@@ -95,19 +103,54 @@ def candidates(shingles: np.ndarray, templates: list[Template]) -> set[tuple[int
     return found
 
 
+def shortest_run(values: np.ndarray, places: np.ndarray) -> tuple[int, int]:
+    """The first and last place of the shortest run that has every value; the first such run."""
+    kinds, seen, best = len(np.unique(values)), {}, None
+    for value, place in zip(values.tolist(), places.tolist()):
+        # The latest place of each value, the oldest first.
+        seen.pop(value, None)
+        seen[value] = place
+        begin = next(iter(seen.values()))
+        if len(seen) == kinds and (best is None or place - begin < best[1] - best[0]):
+            best = begin, place
+    return best
+
+
+@dataclass(frozen=True)
+class Match:
+    """A notice in a text: how many of its shingles, which share, and its first and last word."""
+
+    found: int
+    share: float
+    license: str
+    first: int
+    last: int
+
+
+def best_matches(matches: Iterable[Match]) -> list[Match]:
+    """The matches that share no word with a better one of another licence."""
+    kept = []
+    for match in sorted(matches, key=lambda m: (-m.found, -m.share, m.last - m.first, m.first, m.license)):
+        if all(match.license == other.license or match.last < other.first or other.last < match.first for other in kept):
+            kept.append(match)
+    return kept
+
+
 def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = LICENSE_NOTICES) -> DataFrame:
     """Licences whose notices stand in the texts: ``doc_id``, ``license``, ``containment``, ``first_word``.
 
     Each row of ``docs`` gives a row for every licence of which some passage
-    holds at least 0.8 of a notice's five-word shingles: the share in the best
-    passage, and the number of the word where its first shingle starts. Case and
+    holds at least 0.8 of a notice's five-word shingles and all of its numbers,
+    which tell versions apart: the share in the best passage, and the number of
+    the word where its first shingle starts. Where notices of several licences
+    match the same words, the one with most shingles there counts. Case and
     punctuation around words do not count. Null and empty texts have no
     licence; repeated rows are reported as often as they come.
     """
     templates = read_templates(notices)
 
     def scan(words: Words) -> dict[tuple[int, str], tuple[float, int]]:
-        shingles, best = shingle_hashes(words), {}
+        shingles, matches, best = shingle_hashes(words), defaultdict(set), {}
         if not len(shingles):
             return best
         first = np.concatenate(([0], np.cumsum(words.counts)))
@@ -119,10 +162,19 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = LICENS
                 begin = max(low, first[text])
                 passage = shingles[begin:min(high, first[text + 1])]
                 places = np.flatnonzero(np.isin(passage, template.shingles))
-                share = len(np.unique(passage[places])) / len(template.shingles)
-                if share >= MIN_CONTAINMENT:
-                    new = (share, -int(begin + places[0] - first[text]))
-                    best[text, template.license] = max(best.get((text, template.license), new), new)
+                found = len(np.unique(passage[places]))
+                if found < MIN_CONTAINMENT * len(template.shingles):
+                    continue
+                head, tail = (int(begin + place) for place in shortest_run(passage[places], places))
+                tail += SHINGLE_WORDS - 1
+                # A number written in another way breaks the shingle that it ends.
+                after = min(tail + 1, int(first[text + 1]) - 1)
+                if template.numbers <= version_numbers(words.data[words.starts[head]:words.ends[after]].tobytes()):
+                    matches[text].add(Match(found, found / len(template.shingles), template.license, head, tail))
+        for text, group in matches.items():
+            for match in best_matches(group):
+                new = (match.share, int(first[text]) - match.first)
+                best[text, match.license] = max(best.get((text, match.license), new), new)
         return best
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

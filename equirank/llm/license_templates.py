@@ -16,12 +16,19 @@ LICENSE_NOTICES = {
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ],
+    **{f"{short}-{version}": [
+        f"This work is licensed under the GNU {name} Public License, version {number}.",
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+        f"Public License as published by the Free Software Foundation, either version {number} of the "
+        "License, or (at your option) any later version.",
+    ] for short, name, version, number, work in (
+        ("GPL", "General", "2.0", "2", "program"),
+        ("GPL", "General", "3.0", "3", "program"),
+        ("AGPL", "Affero General", "3.0", "3", "program"),
+        ("LGPL", "Library General", "2.0", "2", "library"),
+        ("LGPL", "Lesser General", "2.1", "2.1", "library"),
+        ("LGPL", "Lesser General", "3.0", "3", "library"),
+    )},
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",

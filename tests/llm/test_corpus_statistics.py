@@ -106,3 +106,19 @@ def test_licences_are_found_where_they_stand(make_docs, odd_docs, no_docs):
     assert sorted((r["doc_id"], r["first_word"]) for r in found) == [(100, 5000), (101, 0), (103, 0), (103, 0)]
     assert {r["doc_id"]: r["containment"] for r in found} == pytest.approx({100: 1.0, 101: 51 / 56, 103: 1.0})
     assert license_scan.find_licenses(no_docs).count() == 0
+
+
+def test_versions_and_kinds_of_a_licence_are_told_apart(make_docs):
+    line = "This work is licensed under the GNU {} Public License, version {}.".format
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+              "any later version.").format
+    cases = [("General", "2", {"GPL-2.0"}), ("General", "3", {"GPL-3.0"}), ("Affero General", "3", {"AGPL-3.0"}),
+             ("Lesser General", "2.1", {"LGPL-2.1"}), ("Lesser General", "3", {"LGPL-3.0"}), ("General", "9", set()),
+             ("General", "3.0", {"GPL-3.0"})]
+    texts = [(f"{prose(1, 90)} {form(name, number)} {prose(2, 40)}", want) for name, number, want in cases for form in (line, header)]
+    texts.append((f"{line('General', 2)} {line('General', 3)}", {"GPL-2.0", "GPL-3.0"}))
+    found = defaultdict(set)
+    for r in license_scan.find_licenses(make_docs([(i, text) for i, (text, _) in enumerate(texts)])).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert [found[i] for i in range(len(texts))] == [want for _, want in texts]
