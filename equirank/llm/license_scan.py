@@ -26,33 +26,37 @@ _PUNCTUATION[list(b".,;:!?\"'()[]")] = True
 _NONE = np.uint64(2**64 - 1)
 
 
-def shingle_hashes(words: Words) -> np.ndarray:
-    """A hash of the five words from each word on, without the punctuation around them.
-
-    Where a text has no five words left, the hash is the largest number.
-    """
+def bare_hashes(words: Words) -> np.ndarray:
+    """A hash of each word without the punctuation around it."""
     starts, ends = words.starts.copy(), words.ends.copy()
     for _ in range(3):
         ends -= _PUNCTUATION[words.data[ends - 1]] & (ends - starts > 1)
         starts += _PUNCTUATION[words.data[starts]] & (ends - starts > 1)
-    single = hash_spans(words.data, starts, ends)
+    return hash_spans(words.data, starts, ends)
+
+
+def shingle_hashes(single: np.ndarray, text: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash of the ``size`` words from each word on, from the words' hashes and texts.
+
+    Where a text has no such number of words left, the hash is the largest number.
+    """
     found = np.full(len(single), _NONE)
-    full = max(len(single) - SHINGLE_WORDS + 1, 0)
+    full = max(len(single) - size + 1, 0)
     with np.errstate(over="ignore"):
-        total = sum(single[i:i + full] * np.uint64(2 * i + 3) for i in range(SHINGLE_WORDS))
-    text = words.text_of_word()
-    inside = text[:full] == text[SHINGLE_WORDS - 1:][:full]
+        total = sum(single[i:i + full] * np.uint64(2 * i + 3) for i in range(size))
+    inside = text[:full] == text[size - 1:][:full]
     found[:full][inside] = mix(total)[inside] if full else 0
     return found
 
 
 @dataclass(frozen=True)
 class Template:
-    """A notice: its licence, the hashes of its shingles and its numbers."""
+    """A notice: its licence, the hashes of its shingles, its numbers and the words of a shingle."""
 
     license: str
     shingles: np.ndarray
     numbers: frozenset[bytes]
+    size: int
 
     @property
     def window(self) -> int:
@@ -66,15 +70,17 @@ def version_numbers(text: bytes) -> frozenset[bytes]:
 
 
 def read_templates(notices: Mapping[str, Sequence[str]]) -> list[Template]:
-    """Templates of the notices; each needs five words."""
+    """Templates of the notices; one of under five words is a single shingle."""
     templates = []
     for name, texts in notices.items():
         for text in texts:
-            found = shingle_hashes(find_words(pa.array([text]), lower=True))
+            words = find_words(pa.array([text]), lower=True)
+            size = min(len(words.starts), SHINGLE_WORDS)
+            if not size:
+                raise ValueError(f"a notice of {name} has no words")
+            found = shingle_hashes(bare_hashes(words), words.text_of_word(), size)
             shingles = np.unique(found[found != _NONE])
-            if not len(shingles):
-                raise ValueError(f"a notice of {name} has fewer than {SHINGLE_WORDS} words")
-            templates.append(Template(name, shingles, version_numbers(text.encode())))
+            templates.append(Template(name, shingles, version_numbers(text.encode()), size))
     return templates
 
 
@@ -143,16 +149,28 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = LICENS
     holds at least 0.8 of a notice's five-word shingles and all of its numbers,
     which tell versions apart: the share in the best passage, and the number of
     the word where its first shingle starts. Where notices of several licences
-    match the same words, the one with most shingles there counts. Case and
+    match the same words, the one with most shingles there counts. A notice of
+    under five words must stand there whole. Case and
     punctuation around words do not count. Null and empty texts have no
     licence; repeated rows are reported as often as they come.
     """
-    templates = read_templates(notices)
+    every = read_templates(notices)
+    templates = [template for template in every if template.size == SHINGLE_WORDS]
+    short = defaultdict(dict)
+    for template in every:
+        if template.size < SHINGLE_WORDS:
+            short[template.size].setdefault(int(template.shingles[0]), template.license)
 
     def scan(words: Words) -> dict[tuple[int, str], tuple[float, int]]:
-        shingles, matches, best = shingle_hashes(words), defaultdict(set), {}
-        if not len(shingles):
+        single, owner, matches, best = bare_hashes(words), words.text_of_word(), defaultdict(set), {}
+        if not len(single):
             return best
+        shingles = shingle_hashes(single, owner)
+        for size, names in short.items():
+            values, wanted = shingle_hashes(single, owner, size), np.sort(np.array(list(names), np.uint64))
+            place = np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)
+            for at in np.flatnonzero(wanted[place] == values).tolist():
+                matches[int(owner[at])].add(Match(1, 1.0, names[int(values[at])], at, at + size - 1))
         first = np.concatenate(([0], np.cumsum(words.counts)))
         for which, start, stop in candidates(shingles, templates):
             template = templates[which]

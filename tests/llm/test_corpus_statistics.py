@@ -122,3 +122,13 @@ def test_versions_and_kinds_of_a_licence_are_told_apart(make_docs):
     for r in license_scan.find_licenses(make_docs([(i, text) for i, (text, _) in enumerate(texts)])).collect():
         found[r["doc_id"]].add(r["license"])
     assert [found[i] for i in range(len(texts))] == [want for _, want in texts]
+
+
+def test_short_notices_and_common_licences_are_found(make_docs):
+    cases = {"All rights reserved.": "All rights reserved", "MIT License": "MIT", "SPDX-License-Identifier: EPL-2.0": "EPL-2.0",
+             "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0", "ISC License": "ISC", "CC0 1.0 Universal": "CC0-1.0",
+             "This is free and unencumbered software released into the public domain.": "Unlicense",
+             "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0"}
+    docs = make_docs([(i, f"{prose(i, 30)} {notice} {prose(i, 9)}") for i, notice in enumerate(cases)] + [(99, "All rights")])
+    found = license_scan.find_licenses(docs).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == list(enumerate(cases.values()))
