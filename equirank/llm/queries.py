@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equirank.llm import (
-    class_model, exact_copies, license_scan, mixing, pieces, quality_model, quality_rules, shards, simhash, token_files,
+    class_model, exact_copies, fill_in_middle, license_scan, minhash, mixing, pieces, quality_model, quality_rules, shards,
+    simhash, token_files,
 )
 from equirank.runtime import job_folder
 from equirank.sources.tables import table_path
@@ -17,6 +18,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SHARDS = 8
+MIDDLE_SEED = 7
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
 
 
@@ -87,3 +89,15 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a class-based bigram model of the training documents."""
     return class_model.score_texts(_read(spark, data_dir, "documents"))
+
+
+def find_shingle_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that have four fifths of their word pairs in common."""
+    return minhash.near_copies(_read(spark, data_dir, "documents"))
+
+
+def move_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text restored from that."""
+    return (fill_in_middle.fill_in_middle(_read(spark, data_dir, "documents"), MIDDLE_SEED)
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                    F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256")))

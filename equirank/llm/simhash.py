@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from equirank.llm.components import connected_components
 from equirank.llm.tables import keep_rows, text_key
 from equirank.llm.texts import documents, split_words, text_slices
+from equirank.llm.tiles import tie_rows, whole_tiles
 from equirank.runtime import materialize
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
 TILE_ROWS = 4096
-BATCH_ROWS = 1 << 19
 HASH_BLOCK = 1 << 16
 
 
@@ -103,40 +103,6 @@ def _at_anchors(prints: DataFrame) -> DataFrame:
     return prints.mapInArrow(run, "anchor long, fingerprint long")
 
 
-def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    found = parents[nodes]
-    while (above := parents[found]).tobytes() != found.tobytes():
-        found = above
-    parents[nodes] = found
-    return found
-
-
-def link_rows(tiles: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join what is connected within each tile, fewer than it has rows.
-
-    ``tiles`` is sorted. Each row is compared with the row ``step`` places on,
-    for every ``step`` at which some tile still has rows; pairs that are
-    connected already are left out.
-    """
-    parents, left, step = np.arange(len(tiles)), np.arange(len(tiles)), 0
-    while True:
-        step += 1
-        left = left[left + step < len(tiles)]
-        left = left[tiles[left] == tiles[left + step]]
-        if not len(left):
-            break
-        pairs = left[_roots(parents, left) != _roots(parents, left + step)]
-        pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + step]) <= max_bits]
-        while len(pairs):
-            one, two = _roots(parents, pairs), _roots(parents, pairs + step)
-            apart = one != two
-            pairs, one, two = pairs[apart], one[apart], two[apart]
-            np.minimum.at(parents, np.maximum(one, two), np.minimum(one, two))
-    roots = _roots(parents, np.arange(len(tiles)))
-    tied = np.flatnonzero(roots != np.arange(len(tiles)))
-    return prints[tied], prints[roots[tied]]
-
-
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``(node, other)`` links that connect all distinct fingerprints within ``max_bits`` (3 at most).
 
@@ -158,19 +124,12 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                  F.xxhash64("anchor", F.least("part", "with"), F.greatest("part", "with"))).alias("tile")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64), np.zeros(0, np.uint64)]
-        for batch in (*batches, None):
-            if batch is not None:
-                new = [batch.column(name).to_numpy(zero_copy_only=False) for name in ("tile", "fingerprint")]
-                held = [np.concatenate((held[0], new[0])), np.concatenate((held[1], new[1].view(np.uint64)))]
-                if len(held[0]) < BATCH_ROWS:
-                    continue
-            # The last tile may go on in the next batch.
-            cut = len(held[0]) if batch is None else int(np.searchsorted(held[0], held[0][-1]))
-            nodes, others = link_rows(held[0][:cut], held[1][:cut], max_bits)
-            held = [values[cut:] for values in held]
+        for table in whole_tiles(batches):
+            values = table.column("fingerprint").to_numpy().view(np.uint64)
+            one, other = tie_rows(table.column("tile").to_numpy(),
+                                  lambda a, b: np.bitwise_count(values[a] ^ values[b]) <= max_bits)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes.view(np.int64)), pa.array(others.view(np.int64))], ["node", "other"])
+                [pa.array(values[one].view(np.int64)), pa.array(values[other].view(np.int64))], ["node", "other"])
 
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "node long, other long")
 
