@@ -15,6 +15,7 @@ from equirank.llm.license_templates import LICENSE_NOTICES
 from equirank.llm.texts import Words, documents, find_words, hash_spans, mix, text_slices
 
 SHINGLE_WORDS = 5
+BLOCK_WORDS = 64
 MIN_CONTAINMENT = 0.8
 # A notice with 0.8 of its shingles in a window has a Jaccard similarity of 0.3 at
 # least with the best window; 24 bands of one row then miss it once in 5,000 times.
@@ -135,10 +136,15 @@ class Match:
 
 def best_matches(matches: Iterable[Match]) -> list[Match]:
     """The matches that share no word with a better one of another licence."""
-    kept = []
+    kept, near = [], defaultdict(list)
     for match in sorted(matches, key=lambda m: (-m.found, -m.share, m.last - m.first, m.first, m.license)):
-        if all(match.license == other.license or match.last < other.first or other.last < match.first for other in kept):
+        # Only matches that reach into the same blocks of words can overlap.
+        blocks = range(match.first // BLOCK_WORDS, match.last // BLOCK_WORDS + 1)
+        if all(match.license == other.license or match.last < other.first or other.last < match.first
+               for block in blocks for other in near[block]):
             kept.append(match)
+            for block in blocks:
+                near[block].append(match)
     return kept
 
 

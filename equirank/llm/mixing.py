@@ -22,7 +22,8 @@ from equirank.runtime import materialize
 
 PAIRS = 1 << 16
 TOLERANCE = 1e-4
-MAX_STEPS = 100
+# The descent is at rest when a step takes less than this part off the squared distance.
+LEAST_GAIN = 1e-6
 
 
 def byte_pairs(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -82,10 +83,15 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> DomainModel:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The steps of the descent, from which the rate of any text follows."""
+    """The steps of the descent, from which the rate of any text follows.
+
+    ``distance`` is the largest difference of a domain's expected share of the
+    mix from its target.
+    """
 
     model: DomainModel
     steps: list[np.ndarray] = field(default_factory=list)
+    distance: float = 0.0
 
     def rates(self, shares: np.ndarray) -> np.ndarray:
         """Rates of documents with these memberships: from one, each step is cut off at zero."""
@@ -134,26 +140,43 @@ def _token_totals(members: DataFrame, mixture: Mixture) -> np.ndarray:
     return totals
 
 
+def _overlaps(members: DataFrame, domains: int) -> np.ndarray:
+    """For each pair of domains, the tokens weighted by both of their memberships."""
+    products = [F.sum(F.col("n_tokens") * F.get("shares", F.lit(i)) * F.get("shares", F.lit(j)))
+                for i in range(domains) for j in range(i + 1)]
+    found = members.agg(*(F.coalesce(product, F.lit(0.0)) for product in products)).first()
+    table = np.zeros((domains, domains))
+    table[np.tril_indices(domains)] = found
+    return table + np.tril(table, -1).T
+
+
 def fit_mixture(members: DataFrame, model: DomainModel, targets: Mapping[str, float]) -> Mixture:
     """Projected-gradient descent on the distance of the domains' expected tokens from their targets.
 
     The mix is as large as it must be for no domain to lose tokens, so the
     domain that is furthest above its target keeps its documents and the others
-    repeat some. Squared distances are divided by the domain's own tokens, with
-    which a step of one never overshoots. Only the totals of the domains reach
-    the driver. A domain without tokens is left out and its target shared out.
+    repeat some. Squared distances are measured against the domains' overlaps.
+    A step of one then never overshoots, and domains that share most of their
+    documents take few steps, too. The descent ends at the targets, or where it
+    comes to rest because no rates lead closer. Only the totals of the domains
+    reach the driver. A domain without tokens is left out and its target shared out.
     """
-    own = _token_totals(members, Mixture(model))
+    overlaps = _overlaps(members, len(model.domains))
+    own = overlaps.sum(axis=1)
     wanted = np.array([targets[domain] for domain in model.domains]) * (own > 0)
     if not wanted.any():
         return Mixture(model)
     wanted = wanted / wanted.sum()
     aim = wanted * (own[wanted > 0] / wanted[wanted > 0]).max()
-    steps, totals = [], own
-    while len(steps) < MAX_STEPS and np.abs(totals - aim).max() > TOLERANCE * aim.sum():
-        steps.append(np.divide(totals - aim, own, out=np.zeros_like(own), where=own > 0))
-        totals = _token_totals(members, Mixture(model, steps))
-    return Mixture(model, steps)
+    inverse = np.linalg.pinv(overlaps, hermitian=True)
+    steps, totals, before = [], own, np.inf
+    while True:
+        off = totals - aim
+        distance, squared = float(np.abs(off).max() / aim.sum()), off @ inverse @ off
+        if distance <= TOLERANCE or squared > before * (1 - LEAST_GAIN):
+            return Mixture(model, steps, distance)
+        steps.append(inverse @ off)
+        totals, before = _token_totals(members, Mixture(model, steps)), squared
 
 
 def copies(rate: str | Column, key: str = "doc_id") -> Column:

@@ -25,7 +25,8 @@ from equirank.runtime import materialize
 
 FEATURES = 1024
 TRAINING_ROWS = 8192
-EM_ROUNDS = 50
+# Both fits end when no posterior or guess changes by more than this.
+TOLERANCE = 1e-4
 REJECT_ABOVE = 0.5
 LABELLERS = 8
 MIN_WORDS = 10
@@ -80,7 +81,7 @@ def votes(text: str, shapes: Counter) -> list[int]:
     ]
 
 
-def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS) -> np.ndarray:
+def fit_labellers(patterns: np.ndarray, counts: np.ndarray, tolerance: float = TOLERANCE) -> np.ndarray:
     """The posterior that a text is poor, for every pattern of votes.
 
     ``patterns`` has a row of votes for each pattern and ``counts`` the texts
@@ -92,14 +93,16 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = EM_ROU
     poor, good = (patterns == POOR).sum(axis=1), (patterns == GOOD).sum(axis=1)
     posterior = (2 * poor + 0.1) / (2 * poor + good + 1)
     cast = np.eye(3)[patterns][:, :, :ABSTAIN]
-    for _ in range(rounds):
+    change = np.inf
+    while change > tolerance:
         logs = []
         for weight in (1 - posterior, posterior):
             mass = weight * counts
             shares = np.einsum("p,plv->lv", mass, cast) + 0.5
             shares /= shares.sum(axis=1, keepdims=True)
             logs.append(np.log(mass.sum() + 1) + np.einsum("plv,lv->p", cast, np.log(shares)))
-        posterior = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
+        before, posterior = posterior, 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
+        change = np.abs(posterior - before).max()
     return posterior
 
 
@@ -112,17 +115,18 @@ def hashed_features(shapes: Counter) -> tuple[list[int], list[float]]:
     return [crc32(shape) % FEATURES for shape in shapes], [count / n for count in shapes.values()]
 
 
-def fit_scorer(features: np.ndarray, targets: np.ndarray, rounds: int = 100, ridge: float = 0.01) -> np.ndarray:
+def fit_scorer(features: np.ndarray, targets: np.ndarray, tolerance: float = TOLERANCE, ridge: float = 0.01) -> np.ndarray:
     """Weights of a logistic regression (the last is the intercept) on soft targets.
 
     Every step uses the same upper bound of the curvature, so each lowers the loss.
     """
     inputs = np.hstack((features, np.ones((len(features), 1))))
     bound = np.linalg.inv(inputs.T @ inputs / 4 + ridge * np.eye(inputs.shape[1]))
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -50, 50)))
+    weights, guess, change = np.zeros(inputs.shape[1]), np.full(len(inputs), 0.5), np.inf
+    while change > tolerance:
         weights += bound @ (inputs.T @ (targets - guess) - ridge * weights)
+        before, guess = guess, 1 / (1 + np.exp(-np.clip(inputs @ weights, -50, 50)))
+        change = np.abs(guess - before).max()
     return weights
 
 
@@ -152,13 +156,19 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
     patterns at most) and the features of the training rows, which are those
     with the smallest hash of their id. Without any text, every score is one half.
     """
+    total = docs.count()
+    if not total:
+        return QualityModel(np.zeros(FEATURES + 1))
+    # Hashes are uniform, so about twice the training rows lie up to this bound.
+    bound = min(2 * training_rows * 2**64 // total, 2**64 - 1) - 2**63
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             patterns, places, values = [], [], []
-            for text in batch.column("text").to_pylist():
+            for text, order in zip(batch.column("text").to_pylist(), batch.column("order").to_pylist()):
                 shapes = word_shapes(text)
                 patterns.append("".join(map(str, votes(text, shapes))))
-                place, value = hashed_features(shapes)
+                place, value = hashed_features(shapes) if order <= bound else (None, None)
                 places.append(place)
                 values.append(value)
             yield pa.RecordBatch.from_arrays(
@@ -169,13 +179,9 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
         documents(docs).select(F.xxhash64("doc_id").alias("order"), "text")
         .mapInArrow(run, "order long, votes string, places array<int>, values array<float>"), "votes")
     patterns = voted.groupBy("votes").count().orderBy("votes").collect()
-    if not patterns:
-        return QualityModel(np.zeros(FEATURES + 1))
     posterior = dict(zip((row["votes"] for row in patterns), fit_labellers(
         np.array([list(map(int, row["votes"])) for row in patterns]), np.array([row["count"] for row in patterns]))))
-    # Hashes are uniform, so about twice the training rows lie below this bound.
-    bound = int(min(2 * training_rows / sum(row["count"] for row in patterns), 1) * (2**64 - 1)) - 2**63
-    rows = voted.where(F.col("order") <= bound).orderBy("order", "votes").limit(training_rows).collect()
+    rows = voted.where("places is not null").orderBy("order", "votes").limit(training_rows).collect()
     features = np.zeros((len(rows), FEATURES))
     for at, row in enumerate(rows):
         np.add.at(features[at], row["places"], row["values"])

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from equirank.llm.texts import WHITE_SPACE, documents, split_words, text_slices
 
@@ -91,17 +92,28 @@ RULES: dict[str, Callable[[Measured], bool]] = {
 }
 
 
-def order_rules(texts: list[str], rules: dict[str, Callable[[Measured], bool]] = RULES) -> list[str]:
-    """Names of ``rules`` by rejected texts per second of running them, best first.
+def order_rules(sample: DataFrame, rules: dict[str, Callable[[Measured], bool]] = RULES) -> list[str]:
+    """Names of ``rules`` by rejected texts per second of running them on the ``text`` of ``sample``, best first.
 
-    A rule that rejects none of ``texts`` counts half a rejection, so cheap ones go first.
+    The rules are timed where the texts are. One that rejects no text counts
+    half a rejection, so cheap ones go first.
     """
-    measured, gain = [Measured(text) for text in texts], {}
-    for name, rejects in rules.items():
-        began = time.perf_counter()
-        rejected = sum(map(rejects, measured))
-        gain[name] = max(rejected, 0.5) / max(time.perf_counter() - began, 1e-9)
-    return sorted(rules, key=gain.__getitem__, reverse=True)
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spent, rejected = dict.fromkeys(rules, 0.0), dict.fromkeys(rules, 0)
+        for batch in text_slices(batches):
+            measured = [Measured(text) for text in batch.column("text").to_pylist()]
+            for name, rejects in rules.items():
+                began = time.perf_counter()
+                rejected[name] += sum(map(rejects, measured))
+                spent[name] += time.perf_counter() - began
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(rules)), pa.array(list(spent.values())), pa.array(list(rejected.values()), pa.int64())],
+            ["name", "seconds", "rejected"])
+
+    found = (sample.select("text").mapInArrow(measure, "name string, seconds double, rejected long")
+             .groupBy("name").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect())
+    gain = {row["name"]: max(row["rejected"], 0.5) / max(row["seconds"], 1e-9) for row in found}
+    return sorted(rules, key=lambda name: gain.get(name, 0.0), reverse=True)
 
 
 def apply_rules(docs: DataFrame, rules: dict[str, Callable[[Measured], bool]] = RULES,
@@ -114,10 +126,11 @@ def apply_rules(docs: DataFrame, rules: dict[str, Callable[[Measured], bool]] =
     passed the base checks. Rules run in order of rejections per cost, measured
     on up to ``sample_rows`` rows; a text that one rule rejects skips the rest.
     The order decides how long the cascade takes and which of several rules is
-    named, never what is kept. A null text counts as empty and fails.
+    named, never what is kept. A null text counts as empty and fails. Repeated
+    rows get equal verdicts, and an empty table gives an empty result.
     """
     texts = documents(docs)
-    order = order_rules([row["text"] for row in texts.select("text").limit(sample_rows).collect()], rules)
+    order = order_rules(texts.limit(sample_rows), rules)
 
     def judge(doc_id, text: str) -> dict:
         m = Measured(text)
@@ -126,16 +139,18 @@ def apply_rules(docs: DataFrame, rules: dict[str, Callable[[Measured], bool]] =
                 "n_dup_lines": m.n_dup_lines, "n_repeat_words": m.n_repeat_words, "base_failed": m.base_failed,
                 "kept": not m.base_failed and rule is None, "rejected_by": rule}
 
-    schema = pa.schema([
-        ("doc_id", pa.int64()), ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
+    counts = pa.schema([
+        ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
         ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()), ("base_failed", pa.bool_()),
         ("kept", pa.bool_()), ("rejected_by", pa.string())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
+            schema = counts.insert(0, batch.schema.field("doc_id"))
             yield pa.RecordBatch.from_pylist(
                 list(map(judge, batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())), schema)
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(
-        run, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+        run, f"doc_id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
              "base_failed boolean, kept boolean, rejected_by string")

@@ -22,6 +22,16 @@ def test_smallest_capacity_matches_all_cuts():
                    for n in range(min(count, len(sizes))) for cuts in combinations(range(1, len(sizes)), n))
         assert shards.smallest_capacity(sizes, count) == best
         assert len(shards.cut_runs(sizes, best)) <= count
+        starts = shards.even_runs(sizes, count)
+        assert len(set(starts)) == min(count, len(sizes))
+        assert max(sum(sizes[a:b]) for a, b in zip(starts, [*starts[1:], len(sizes)])) == best
+
+
+def test_no_shard_is_empty_when_there_are_enough_groups(make_docs):
+    assert shards.even_runs([1] * 12, 8) == [0, 2, 3, 5, 6, 8, 9, 11]
+    for rows in (8, 12, 20):
+        found = shards.assign_shards(make_docs([(i, f"text {i * i}") for i in range(rows)]), 8)
+        assert {r["shard"] for r in found.collect()} == set(range(8))
 
 
 def test_shards_are_near_equal_and_keep_equal_texts_together(make_docs, odd_docs, no_docs):
@@ -57,6 +67,20 @@ def test_mixing_meets_its_targets(make_docs, odd_docs, no_docs):
     assert mixing.mix_documents(no_docs, no_docs.selectExpr("text", "lang as domain"), targets).count() == 0
 
 
+def test_mixing_reaches_its_targets_where_domains_overlap(spark):
+    # Memberships of 60/40 and 40/60 throughout.
+    members = spark.range(1000).selectExpr(
+        "id as doc_id", "100L as n_tokens", "if(id % 10 < 8, array(0.6D, 0.4D), array(0.4D, 0.6D)) as shares")
+    model = mixing.DomainModel(["a", "b"], np.zeros((1, 2)), np.zeros(2))
+    mixture = mixing.fit_mixture(members, model, {"a": 0.45, "b": 0.55})
+    rates = mixture.rates(np.array([[0.6, 0.4], [0.4, 0.6]]))
+    totals = np.array([800 * rates[0], 200 * rates[1]]) @ np.array([[0.6, 0.4], [0.4, 0.6]])
+    assert totals / totals.sum() == pytest.approx([0.45, 0.55], abs=1e-3) and mixture.distance < 1e-3
+    # No rates reach 90% of a domain that no document belongs to by more than 60%.
+    far = mixing.fit_mixture(members, model, {"a": 0.1, "b": 0.9})
+    assert far.distance > 0.1 and far.rates(np.array([[0.6, 0.4]]))[0] == pytest.approx(0, abs=1e-6)
+
+
 def tokens(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower), None]
@@ -132,3 +156,24 @@ def test_short_notices_and_common_licences_are_found(make_docs):
     docs = make_docs([(i, f"{prose(i, 30)} {notice} {prose(i, 9)}") for i, notice in enumerate(cases)] + [(99, "All rights")])
     found = license_scan.find_licenses(docs).collect()
     assert sorted((r["doc_id"], r["license"]) for r in found) == list(enumerate(cases.values()))
+
+
+def test_many_short_notices_in_one_text(make_docs):
+    text = "All rights reserved. " * 50000
+    found = license_scan.find_licenses(make_docs([(1, text)])).collect()
+    assert [(r["license"], r["first_word"]) for r in found] == [("All rights reserved", 0)]
+
+
+def test_contexts_are_the_same_when_only_moved_units_are_counted(spark):
+    chance = np.random.default_rng(7)
+    texts = [([*chance.integers(1, 30, chance.integers(0, 60)).tolist(), 0],) for _ in range(40)]
+    coded = spark.createDataFrame(texts, "units array<int>")
+    first, second = chance.integers(0, 4, 30), chance.integers(0, 4, 30)
+    counts = lambda found: sorted(map(tuple, found.collect()))
+    known = class_model.count_contexts(coded, first, 4)
+    want = class_model.count_contexts(coded, second, 4)
+    assert counts(class_model.count_contexts(coded, second, 4, known, first)) == counts(want)
+    # Against plain counting of one unit's neighbours.
+    pairs = Counter((a, b) for units, in texts for a, b in zip([0, *units], units))
+    row = {r["unit"]: r for r in want.collect()}[5]
+    assert [row[f"n{c}"] for c in range(4)] == [sum(n for (a, b), n in pairs.items() if a == 5 != b and second[b] == c) for c in range(4)]

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 from corpora import prose
 
 from equirank.llm import quality_model, quality_rules
@@ -42,10 +43,35 @@ def test_counts_and_verdicts_match_plain_counting(make_docs, odd_docs, no_docs):
     assert quality_rules.apply_rules(no_docs).count() == 0
 
 
-def test_rules_that_reject_more_for_their_cost_run_first():
+def test_rules_that_reject_more_for_their_cost_run_first(make_docs, no_docs):
     slow = lambda m: sum(hash(w) for w in m.words * 200) == -1
     rules = {"slow": slow, "rejects": lambda m: True}
-    assert quality_rules.order_rules([prose(i, 80) for i in range(20)], rules) == ["rejects", "slow"]
+    assert quality_rules.order_rules(make_docs([(i, prose(i, 80)) for i in range(20)]), rules) == ["rejects", "slow"]
+    assert sorted(quality_rules.order_rules(no_docs, rules)) == ["rejects", "slow"]
+
+
+def test_rules_take_ids_of_any_type(make_docs):
+    docs = make_docs([(1, prose(1, 90))]).selectExpr("concat('id', doc_id) as doc_id", "text")
+    assert [(r["doc_id"], r["kept"]) for r in quality_rules.apply_rules(docs).collect()] == [("id1", True)]
+
+
+def test_classifier_takes_any_number_of_rows(make_docs):
+    docs = make_docs([(i, prose(i, 60) if i % 4 else junk(i)) for i in range(32)])
+    for rows in (8, 15, 16, 17, 32, 64):
+        assert quality_model.train(docs, rows).score(junk(99)) > 0.5
+
+
+def test_labeller_posteriors_match_a_plain_fit():
+    # Made-up votes: three labellers of known accuracy, one of which often abstains.
+    chance = np.random.default_rng(6)
+    poor = chance.random(4000) < 0.3
+    cast = np.stack([np.where(chance.random(4000) < right, poor, ~poor).astype(int) for right in (0.95, 0.9, 0.7)], axis=1)
+    cast[chance.random(4000) < 0.5, 2] = quality_model.ABSTAIN
+    patterns, place, counts = np.unique(cast, axis=0, return_inverse=True, return_counts=True)
+    found = quality_model.fit_labellers(patterns, counts)
+    # With the true shares known, Bayes' rule gives each pattern's posterior.
+    true = np.array([poor[place.ravel() == at].mean() for at in range(len(patterns))])
+    assert np.average(np.abs(found - true), weights=counts) < 0.03
 
 
 def test_classifier_separates_held_out_texts(make_docs, odd_docs, no_docs):
