@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equirank.llm.components import connected_components
-from equirank.llm.tables import keep_rows, text_key
+from equirank.llm.tables import keep_rows, may_be_among, text_key
 from equirank.llm.texts import documents, find_words, mix, text_slices
 from equirank.llm.tiles import tie_rows, whole_tiles
 from equirank.runtime import materialize
@@ -175,8 +175,10 @@ def _full_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(names[start + one]), pa.array(names[start + other])], ["node", "other"])
 
-    named = members.select("tile", "set_id", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
-    texts = documents(docs).withColumn("text_key", text_key())
+    named = members.select("tile", "set_id", "first.doc_id", "first.text_key")
+    texts = may_be_among(documents(docs).withColumn("text_key", text_key()), named, ["doc_id", "text_key"])
+    # The named texts grow with the table, so they are never broadcast.
+    named = named.withColumnsRenamed({"doc_id": "first_id", "text_key": "first_key"}).hint("merge")
     return (texts.join(named, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
             .select("tile", "set_id", "text").repartition("tile").sortWithinPartitions("tile")
             .mapInArrow(run, "node long, other long"))

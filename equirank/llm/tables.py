@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+FILTER_BITS = 1 << 25
+
+
 def text_key() -> Column:
     """A hash of the whole text, a null text as the empty one. It tells rows with the same ``doc_id`` apart."""
     return F.xxhash64(F.coalesce("text", F.lit("")))
@@ -25,3 +28,18 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     if not chosen.where("copies > 1").isEmpty():
         kept = kept.dropDuplicates(["doc_id", "text_key"])
     return kept.select("row.*")
+
+
+def may_be_among(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``, to shrink a join that follows.
+
+    Only a bitmap of the hashed keys is broadcast, 4 MB at most. The more keys
+    there are for its FILTER_BITS bits, the fewer rows it can rule out.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS)) + 1
+    bits = (wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("key_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("key_bits")))
+    at = F.bitmap_bit_position(slot)
+    held = F.conv(F.hex(F.substring("key_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("key_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "key_bucket")
+            .where(F.getbit(held, (at % 8).cast("int")) == 1).drop("key_bucket", "key_bits"))

@@ -10,6 +10,7 @@ import pytest
 from corpora import prose
 
 from equirank.llm import minhash
+from equirank.llm.tables import may_be_among
 
 
 def plain_set(text):
@@ -80,3 +81,11 @@ def test_estimates_follow_the_true_similarity():
 def test_empty_table(no_docs):
     assert minhash.near_copies(no_docs).count() == 0
     assert minhash.drop_near_copies(no_docs).count() == 0
+
+
+def test_filter_rules_out_rows_but_no_wanted_one(spark):
+    rows = spark.range(20000).selectExpr("if(id = 7, null, id) as doc_id", "id % 3 as text_key", "'x' as text")
+    wanted = rows.where("doc_id is null or doc_id % 100 = 5")
+    found = {r["doc_id"] for r in may_be_among(rows, wanted, ["doc_id", "text_key"]).collect()}
+    assert found >= {None, *range(5, 20000, 100)} and len(found) < 300
+    assert may_be_among(rows, wanted.where("false"), ["doc_id", "text_key"]).count() == 0
