@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ ENDING_UNITS = 1023
 FIRST_WORD = 1 + ENDING_UNITS
 # So many of the most frequent words get their first class one by one, the others with their ending.
 START_WORDS = 1024
+# So many units are weighed against the classes at once.
+PART_UNITS = 4096
 # Sweeps go on while they raise the log-likelihood of a token by more than this.
 TOLERANCE = 1e-3
 
@@ -195,54 +199,82 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = MA
     return owner
 
 
-def find_moves(coded: DataFrame, owner: np.ndarray, table: np.ndarray) -> pa.Table:
-    """The units that fit another class better while all others stay: ``unit``, ``class`` and ``gain``.
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """32-bit numbers by byte planes: small ones leave three planes of zeros, which compress to nothing."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
 
-    Each unit's neighbours are counted by class over all texts.
+def count_contexts(coded: DataFrame, owner: np.ndarray, classes: int) -> DataFrame:
+    """How often each class stands next to each unit, over all texts.
+
+    Every unit has a row of counts: for the classes after it, for those before
+    it, and one for the unit next to itself. PART_UNITS units make a ``part``.
+    A row of the result has one task's counts for a part that are not zero, as
+    packed steps from one ``cell`` of the part to the next and packed ``counts``.
     """
-    classes = len(table)
     width = 2 * classes + 1
-    names = [f"n{i}" for i in range(width)]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (units.astype(np.int64) for units in _pairs(batch))
+            left, right = _pairs(batch)
             same = left == right
-            keys, counts = np.unique(np.concatenate((
-                left[~same] * width + owner[right[~same]], right[~same] * width + classes + owner[left[~same]],
-                left[same] * width + 2 * classes)), return_counts=True)
-            units, first = np.unique(keys // width, return_index=True)
-            edges = np.append(first, len(keys))
-            for at in range(0, len(units), 1 << 14):
-                part = units[at:at + (1 << 14)]
-                begin, end = edges[at], edges[at + len(part)]
-                rows = np.zeros((width, len(part)), np.int64)
-                rows[keys[begin:end] % width, np.searchsorted(part, keys[begin:end] // width)] = counts[begin:end]
-                yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, rows)], ["unit", *names])
-
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                units = batch.column("unit").to_numpy()
-                rows = np.stack([batch.column(name).to_numpy() for name in names], axis=1).astype(np.float64)
-                after, before, own = rows[:, :classes], rows[:, classes:-1], rows[:, -1]
-                each, home = np.arange(len(units)), owner[units]
-                rest = np.repeat(table[None].astype(np.float64), len(units), axis=0)
-                rest[each, home] -= after
-                rest[each, :, home] -= before
-                rest[each, home, home] -= own
-                gains = exchange_gains(rest, after, before, own)
-                best = gains.argmax(axis=1)
-                gain = gains[each, best] - gains[each, home]
-                moves = gain > 1e-6
+            ahead, behind = left[~same], right[~same]
+            for units, column in ((ahead, owner[behind]), (behind, classes + owner[ahead].astype(np.int32)),
+                                  (left[same], 2 * classes)):
+                cells, counts = np.unique(units.astype(np.int64) * width + column, return_counts=True)
+                part = cells // (PART_UNITS * width)
+                parts, first = np.unique(part, return_index=True)
+                steps = np.diff(cells, prepend=0)
+                steps[first] = cells[first] - parts * PART_UNITS * width
+                edges = [*first.tolist(), len(cells)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(units[moves]), pa.array(best[moves].astype(np.int32)), pa.array(gain[moves])],
-                    ["unit", "class", "gain"])
+                    [pa.array(parts.astype(np.int32)), *(pa.array(
+                        [pack_numbers(values[start:stop]) for start, stop in zip(edges, edges[1:])], pa.binary())
+                        for values in (steps, counts))], ["part", "steps", "counts"])
+
+    return coded.select("units").mapInArrow(count, "part int, steps binary, counts binary")
+
 
-    return (coded.select("units").mapInArrow(count, ", ".join(["unit int", *(f"{name} long" for name in names)]))
-            .groupBy("unit").agg(*(F.sum(name).alias(name) for name in names))
-            .mapInArrow(choose, "unit int, class int, gain double").toArrow())
+def find_moves(coded: DataFrame, owner: np.ndarray, table: np.ndarray) -> pa.Table:
+    """The units that fit another class better while all others stay: ``unit``, ``class`` and ``gain``.
+
+    A task adds up the counts of one part after another.
+    """
+    classes = len(table)
+    width = 2 * classes + 1
+
+    def choose(units: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        after, before, own = rows[:, :classes], rows[:, classes:-1], rows[:, -1]
+        each, home = np.arange(len(units)), owner[units]
+        rest = np.repeat(table[None].astype(np.float64), len(units), axis=0)
+        rest[each, home] -= after
+        rest[each, :, home] -= before
+        rest[each, home, home] -= own
+        gains = exchange_gains(rest, after, before, own)
+        best = gains.argmax(axis=1)
+        gain = gains[each, best] - gains[each, home]
+        moves = gain > 1e-6
+        return pa.RecordBatch.from_arrays(
+            [pa.array(units[moves].astype(np.int32)), pa.array(best[moves].astype(np.int32)), pa.array(gain[moves])],
+            ["unit", "class", "gain"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part, packed in groupby(rows, itemgetter(0)):
+            total = np.zeros(PART_UNITS * width)
+            for _, steps, counts in packed:
+                total[np.cumsum(unpack_numbers(steps), dtype=np.int64)] += unpack_numbers(counts)
+            total = total.reshape(PART_UNITS, width)
+            seen = np.flatnonzero(total.any(axis=1))
+            for at in range(0, len(seen), 256):
+                yield choose(part * PART_UNITS + seen[at:at + 256], total[seen[at:at + 256]])
+
+    return (count_contexts(coded, owner, classes).repartition("part").sortWithinPartitions("part")
+            .mapInArrow(run, "unit int, class int, gain double").toArrow())
 
 
 def refine_classes(coded: DataFrame, owner: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:

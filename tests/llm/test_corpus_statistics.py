@@ -164,16 +164,21 @@ def test_many_short_notices_in_one_text(make_docs):
     assert [(r["license"], r["first_word"]) for r in found] == [("All rights reserved", 0)]
 
 
-def test_contexts_are_the_same_when_only_moved_units_are_counted(spark):
+def test_contexts_match_plain_counting(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "PART_UNITS", 8)
     chance = np.random.default_rng(7)
     texts = [([*chance.integers(1, 30, chance.integers(0, 60)).tolist(), 0],) for _ in range(40)]
-    coded = spark.createDataFrame(texts, "units array<int>")
-    first, second = chance.integers(0, 4, 30), chance.integers(0, 4, 30)
-    counts = lambda found: sorted(map(tuple, found.collect()))
-    known = class_model.count_contexts(coded, first, 4)
-    want = class_model.count_contexts(coded, second, 4)
-    assert counts(class_model.count_contexts(coded, second, 4, known, first)) == counts(want)
-    # Against plain counting of one unit's neighbours.
-    pairs = Counter((a, b) for units, in texts for a, b in zip([0, *units], units))
-    row = {r["unit"]: r for r in want.collect()}[5]
-    assert [row[f"n{c}"] for c in range(4)] == [sum(n for (a, b), n in pairs.items() if a == 5 != b and second[b] == c) for c in range(4)]
+    owner, found = chance.integers(0, 4, 30), np.zeros((32, 9))
+    for row in class_model.count_contexts(spark.createDataFrame(texts, "units array<int>"), owner, 4).collect():
+        cells = np.cumsum(class_model.unpack_numbers(row["steps"])).astype(int)
+        found[row["part"] * 8:][:8].reshape(-1)[cells] += class_model.unpack_numbers(row["counts"])
+    want = np.zeros((32, 9))
+    for units, in texts:
+        for a, b in zip([0, *units], units):
+            if a == b:
+                want[a, 8] += 1
+            else:
+                want[a, owner[b]] += 1
+                want[b, 4 + owner[a]] += 1
+    assert (found == want).all()
+    assert (class_model.unpack_numbers(class_model.pack_numbers(np.array([0, 1, 255, 256, 2**32 - 1]))) == [0, 1, 255, 256, 2**32 - 1]).all()
