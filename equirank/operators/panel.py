@@ -8,34 +8,13 @@ by the fraction's digits, which tell any two fractions of longs apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equirank.functions.ratios import exact_ratio
+from equirank.functions.ratios import exact_ratio, fraction_digits
 from equirank.operators.ranking import value_positions
 from equirank.runtime import materialize
 
-DIGITS = 18
-# Different fractions of two longs are over 10^-38 apart.
-GROUPS = 3
-
-
-def fraction_digits(numerator: str, denominator: str) -> Column:
-    """The whole part of a fraction, then its first 54 decimals as three longs.
-
-    Equal fractions have equal arrays, and arrays are ordered as the fractions
-    are. Both columns are longs, the denominator is 1 at least.
-    """
-    whole = f"cast({denominator} as decimal(19, 0))"
-    rest = f"cast({numerator} % {denominator} as decimal(19, 0))"
-    digits = [f"{numerator} div {denominator}"]
-    for _ in range(GROUPS):
-        shifted = f"({rest} * cast(1{'0' * DIGITS} as decimal(19, 0)))"
-        digits.append(f"{shifted} div {whole}")
-        rest = f"cast({shifted} % {whole} as decimal(19, 0))"
-    return F.expr(f"array({', '.join(digits)})")
-
-
 def entry_sums(scores: DataFrame, readers: DataFrame) -> DataFrame:
     """``entry_number``, ``weighted_sum`` and ``weight_sum`` over each reader's last score of an entry.
 

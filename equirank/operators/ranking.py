@@ -22,7 +22,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equirank.functions.ratios import average_rank_percentile
+from equirank.functions.ratios import average_rank_percentile, fraction_digits
+from equirank.operators.scoring import PLAIN_FRACTION, WEIGHTED_FRACTION
 
 # Buckets per octave of the order-preserving bucket function, and the offset
 # that keeps every positive value's bucket above zero (binary exponents of
@@ -82,12 +83,17 @@ def value_positions(df: DataFrame, key: str, parts: Sequence[str] = ()) -> DataF
 
 @dataclass(frozen=True)
 class RankSpec:
-    """One ranking: by ``key`` descending, within ``part`` (None for overall)."""
+    """One ranking: by ``key`` descending, within ``part`` (None for overall).
+
+    ``fraction`` names the numerator and denominator that ``key`` is the nearest
+    double of. Rows then tie only if their fractions are equal.
+    """
 
     key: str
     part: str | None
     rank_col: str
     percentile_col: str | None = None
+    fraction: tuple[str, str] | None = None
 
 
 def rank_columns(df: DataFrame, id_col: str, specs: Sequence[RankSpec],
@@ -98,16 +104,19 @@ def rank_columns(df: DataFrame, id_col: str, specs: Sequence[RankSpec],
     rankings share one value-count aggregate, one bucket prefix sum and one
     window inside buckets; a final aggregate on ``id_col`` turns the stacked
     ranks back into columns, which are joined to ``df``. Keys are finite
-    doubles.
+    doubles. Different fractions can share the nearest double, so a value is the
+    double and, where the ranking names a fraction, that fraction's digits.
     """
     entries = []
     for i, spec in enumerate(specs):
         part = F.col(spec.part).cast("string") if spec.part else F.lit(None).cast("string")
+        digits = fraction_digits(*spec.fraction) if spec.fraction else F.lit(None)
         entries.append(F.struct(F.lit(i).alias("_rid"), part.alias("_part"),
-                                F.col(spec.key).cast("double").alias("_key")))
+                                F.col(spec.key).cast("double").alias("_key"),
+                                digits.cast("array<long>").alias("_digits")))
     stacked = (df.select(id_col, F.explode(F.array(*entries)).alias("_e"))
                .select(id_col, "_e.*").filter(F.col("_key").isNotNull()))
-    counts = (stacked.groupBy("_rid", "_part", "_key").agg(F.count(F.lit(1)).alias("ties"))
+    counts = (stacked.groupBy("_rid", "_part", "_key", "_digits").agg(F.count(F.lit(1)).alias("ties"))
               .withColumn("_bucket", order_bucket(F.col("_key"), steps)))
     totals = counts.groupBy("_rid", "_part", "_bucket").agg(F.sum("ties").alias("_bucket_n"))
     in_part = Window.partitionBy("_rid", "_part")
@@ -116,7 +125,7 @@ def rank_columns(df: DataFrame, id_col: str, specs: Sequence[RankSpec],
         "_rid", "_part", "_bucket",
         F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0)).alias("_below_bucket"),
         F.sum("_bucket_n").over(in_part).alias("n"))
-    within = Window.partitionBy("_rid", "_part", "_bucket").orderBy("_key").rowsBetween(
+    within = Window.partitionBy("_rid", "_part", "_bucket").orderBy("_key", "_digits").rowsBetween(
         Window.unboundedPreceding, -1)
     counts = counts.withColumn("_below_in", F.coalesce(F.sum("ties").over(within), F.lit(0)))
     totals = totals.select(F.col("_rid").alias("_trid"), F.col("_part").alias("_tpart"),
@@ -125,10 +134,10 @@ def rank_columns(df: DataFrame, id_col: str, specs: Sequence[RankSpec],
                    & (F.col("_bucket") == F.col("_tbucket")))
     pos = counts.join(totals, same_bucket).select(
         F.col("_rid").alias("_prid"), F.col("_part").alias("_ppart"),
-        F.col("_key").alias("_pkey"), "ties", "n",
+        F.col("_key").alias("_pkey"), F.col("_digits").alias("_pdigits"), "ties", "n",
         (F.col("_below_bucket") + F.col("_below_in")).alias("below"))
     on = ((F.col("_rid") == F.col("_prid")) & F.col("_part").eqNullSafe(F.col("_ppart"))
-          & (F.col("_key") == F.col("_pkey")))
+          & (F.col("_key") == F.col("_pkey")) & F.col("_digits").eqNullSafe(F.col("_pdigits")))
     ranked = stacked.join(pos, on).select(
         id_col, "_rid",
         (F.col("n") - F.col("below") - F.col("ties") + 1).cast("long").alias("_rank"),
@@ -143,13 +152,13 @@ def rank_columns(df: DataFrame, id_col: str, specs: Sequence[RankSpec],
 
 def rank_items(scores: DataFrame) -> DataFrame:
     """Weighted and plain ranks, percentiles and rank differences, overall and by group."""
-    base = scores.select("candidate_number", "candidate_group", "weighted_score",
-                         "unweighted_score")
+    base = scores.select("candidate_number", "candidate_group", "weighted_score", "unweighted_score",
+                         *WEIGHTED_FRACTION, *PLAIN_FRACTION)
     out = rank_columns(base, "candidate_number", [
-        RankSpec("weighted_score", None, "rank", "percentile"),
-        RankSpec("unweighted_score", None, "unweighted_rank"),
-        RankSpec("weighted_score", "candidate_group", "rank_by_group", "percentile_by_group"),
-        RankSpec("unweighted_score", "candidate_group", "unweighted_rank_by_group"),
+        RankSpec("weighted_score", None, "rank", "percentile", WEIGHTED_FRACTION),
+        RankSpec("unweighted_score", None, "unweighted_rank", fraction=PLAIN_FRACTION),
+        RankSpec("weighted_score", "candidate_group", "rank_by_group", "percentile_by_group", WEIGHTED_FRACTION),
+        RankSpec("unweighted_score", "candidate_group", "unweighted_rank_by_group", fraction=PLAIN_FRACTION),
     ])
     return out.select(
         "candidate_number", "candidate_group", "weighted_score", "unweighted_score", "rank",

@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from equirank.functions.ratios import exact_ratio
 
 
+# The figures that a reader of the scores needs, without the sums that ranking uses.
+SCORE_COLUMNS = ("candidate_number", "candidate_group", "weighted_score", "unweighted_score", "num_raters",
+                 "lowest_score", "lowest_rater", "highest_score", "highest_rater")
+WEIGHTED_FRACTION = ("weighted_sum", "weight_sum")
+PLAIN_FRACTION = ("score_sum", "num_raters")
+
+
 def weighted_ratings(clean: DataFrame, effective: DataFrame) -> DataFrame:
     """Cleaned ratings with the rater's effective weight in hundredths as ``e``."""
     return clean.join(effective.select("rater_email", F.col("effective_hundredths").alias("e")),
@@ -42,11 +49,13 @@ def candidate_weighted_mean(rated: DataFrame) -> DataFrame:
 def score_items(rated: DataFrame) -> DataFrame:
     """Weighted and plain means, rater count and extremes per candidate, before ranking.
 
-    Among raters tied for an extreme, the smallest email is reported.
+    Among raters tied for an extreme, the smallest email is reported. The exact
+    sums behind both means come last; ranks compare these, not the means.
     """
     agg = rated.groupBy("candidate_number", "candidate_group").agg(
         F.sum(F.col("score") * F.col("e")).alias("_ws"),
         F.sum("e").alias("_w"),
+        F.sum("score").alias("score_sum"),
         F.avg("score").alias("unweighted_score"),
         F.count(F.lit(1)).alias("num_raters"),
         F.min(F.struct("score", "rater_email")).alias("_low"),
@@ -59,6 +68,7 @@ def score_items(rated: DataFrame) -> DataFrame:
         F.col("_low.score").alias("lowest_score"), F.col("_low.rater_email").alias("lowest_rater"),
         (-F.col("_high.neg")).alias("highest_score"),
         F.col("_high.rater_email").alias("highest_rater"),
+        F.col("_ws").alias("weighted_sum"), F.col("_w").alias("weight_sum"), "score_sum",
     )
 
 

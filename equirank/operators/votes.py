@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equirank.operators.ranking import RankSpec, rank_columns
+from equirank.operators.scoring import WEIGHTED_FRACTION
 
 VALID_VOTES = (-1, 0, 1)
 
@@ -54,17 +55,17 @@ def blend_final_score(scores: DataFrame, summary: DataFrame,
     Both parts are scaled to [0, 1] by their nominal range and not clamped;
     a candidate without a valid vote gets a null final score.
     """
-    joined = scores.select("candidate_number", "candidate_group", "weighted_score").join(
+    joined = scores.select("candidate_number", "candidate_group", "weighted_score", *WEIGHTED_FRACTION).join(
         summary.select("candidate_number", "mean_vote"), "candidate_number", "left")
     rating_part = (F.col("weighted_score") - F.lit(low)) / F.lit(high - low)
     vote_part = (F.col("mean_vote") + F.lit(1.0)) / F.lit(2.0)
     return joined.select(
         "candidate_number", "candidate_group", "weighted_score", "mean_vote",
         rating_part.alias("rating_part"), vote_part.alias("vote_part"),
-        (F.lit(rating_weight) * rating_part + F.lit(vote_weight) * vote_part).alias("final_score"))
+        (F.lit(rating_weight) * rating_part + F.lit(vote_weight) * vote_part).alias("final_score"), *WEIGHTED_FRACTION)
 
 
-def final_standing(blend: DataFrame, scores: DataFrame, tie_decimals: int = 12) -> DataFrame:
+def final_standing(blend: DataFrame, tie_decimals: int = 12) -> DataFrame:
     """Rank candidates with a final score by it, overall and within their group.
 
     Scores equal to ``tie_decimals`` places are ties. ``rank`` is the default
@@ -72,14 +73,12 @@ def final_standing(blend: DataFrame, scores: DataFrame, tie_decimals: int = 12)
     stacked pass (candidates without a final score drop out of the final
     rankings only).
     """
-    keyed = blend.select("candidate_number", "candidate_group", "final_score",
-                         F.round("final_score", tie_decimals).alias("_key")).join(
-        scores.select("candidate_number", F.col("weighted_score").alias("_w")),
-        "candidate_number")
+    keyed = blend.select("candidate_number", "candidate_group", "final_score", "weighted_score", *WEIGHTED_FRACTION,
+                         F.round("final_score", tie_decimals).alias("_key"))
     out = rank_columns(keyed, "candidate_number", [
         RankSpec("_key", None, "final_rank", "final_percentile"),
         RankSpec("_key", "candidate_group", "final_rank_by_group"),
-        RankSpec("_w", None, "rank"),
+        RankSpec("weighted_score", None, "rank", fraction=WEIGHTED_FRACTION),
     ])
     return out.filter(F.col("final_score").isNotNull()).select(
         "candidate_number", "candidate_group", "final_score", "final_rank", "final_rank_by_group",

@@ -185,7 +185,7 @@ def calibrate_cutoffs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 def score_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_session(spark, data_dir).scores
+    return scored_session(spark, data_dir).scores.select(*scoring.SCORE_COLUMNS)
 
 
 def candidate_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,13 +326,13 @@ def voter_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_final_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ss = scored_session(spark, data_dir)
     summary = votes.vote_summary(read_table(spark, data_dir, "discussion_votes"))
-    return votes.blend_final_score(ss.scores, summary)
+    return votes.blend_final_score(ss.scores, summary).drop(*scoring.WEIGHTED_FRACTION)
 
 
 def final_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     ss = scored_session(spark, data_dir)
     summary = votes.vote_summary(read_table(spark, data_dir, "discussion_votes"))
-    return votes.final_standing(votes.blend_final_score(ss.scores, summary), ss.scores)
+    return votes.final_standing(votes.blend_final_score(ss.scores, summary))
 
 
 # ------------------------------------------------------- report variants

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from equirank.functions.weights import DEFAULT_SCHEDULE
 from equirank.operators import bias, cleaning, ranking, rosters, scoring
+from equirank.operators.scoring import WEIGHTED_FRACTION
 from equirank.runtime import materialize
 
 BASELINES = ("rater_shares", "pooled")
@@ -62,9 +63,12 @@ class ScoredSession:
                              deviation=self.deviation)
 
     def variant(self, baseline: str | None = None, weight_scope: str | None = None):
+        """The same session with another baseline or weight scope; deviations are shared if the baseline stays."""
+        same = baseline in (None, self.baseline_kind)
         return ScoredSession(self.forms, self.members, self.candidates, self.schedule,
                              self.above_last, baseline or self.baseline_kind,
-                             weight_scope or self.weight_scope, clean=self.clean)
+                             weight_scope or self.weight_scope, clean=self.clean,
+                             deviation=self.deviation if same else None)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -186,15 +190,16 @@ def rank_change_report(session: ScoredSession, base: ScoredSession,
     Both rankings run in one stacked pass over the candidates.
     """
     pct = with_percentiles
-    scores = session.scores.select("candidate_number", "candidate_group", "weighted_score")
-    base_scores = base.scores.select("candidate_number",
-                                     F.col("weighted_score").alias("_base_score"))
+    scores = session.scores.select("candidate_number", "candidate_group", "weighted_score", *WEIGHTED_FRACTION)
+    base_fraction = ("_base_sum", "_base_weights")
+    base_scores = base.scores.select("candidate_number", "weighted_score", *WEIGHTED_FRACTION).toDF(
+        "candidate_number", "_base_score", *base_fraction)
     both = scores.join(base_scores, "candidate_number", "left")
     out = ranking.rank_columns(both, "candidate_number", [
-        ranking.RankSpec("weighted_score", None, "rank", "percentile" if pct else None),
+        ranking.RankSpec("weighted_score", None, "rank", "percentile" if pct else None, WEIGHTED_FRACTION),
         ranking.RankSpec("weighted_score", "candidate_group", "rank_by_group",
-                         "percentile_by_group" if pct else None),
-        ranking.RankSpec("_base_score", None, "_base_rank"),
+                         "percentile_by_group" if pct else None, WEIGHTED_FRACTION),
+        ranking.RankSpec("_base_score", None, "_base_rank", fraction=base_fraction),
     ])
     out = out.withColumn("rank_change", (F.col("_base_rank") - F.col("rank")).cast("long"))
     cols = ["candidate_number", "candidate_group", "weighted_score", "rank"]

@@ -40,10 +40,11 @@ def standing_by_round(forms: DataFrame, members: DataFrame, candidates: DataFram
     weights = bias.rater_weights(bias.rater_deviation(shares, bias.group_baseline(shares)))
     scores = materialize(
         scoring.score_items(scoring.weighted_ratings(clean, bias.effective_rater_weight(weights)))
-        .select("candidate_number", "candidate_group", "weighted_score", "num_raters",
+        .select("candidate_number", "candidate_group", "weighted_score", "num_raters", *scoring.WEIGHTED_FRACTION,
                 F.col("candidate_number.round_no").alias("round_no")), "scores_by_round")
     ranked = rank_columns(scores, "candidate_number", [
-        RankSpec("weighted_score", "round_no", "rank"), RankSpec("weighted_score", "candidate_group", "rank_by_group")])
+        RankSpec("weighted_score", "round_no", "rank", fraction=scoring.WEIGHTED_FRACTION),
+        RankSpec("weighted_score", "candidate_group", "rank_by_group", fraction=scoring.WEIGHTED_FRACTION)])
     before = F.lag("rank").over(Window.partitionBy("candidate_number").orderBy("round_no"))
     return ranked.select(
         "round_no", "candidate_number.candidate_number", "candidate_group.candidate_group", "num_raters",
