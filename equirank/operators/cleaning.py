@@ -30,17 +30,25 @@ def latest_per_key(df: DataFrame, keys, order, payload) -> DataFrame:
         *keys, *[F.col(f"_last.{c}").alias(c) for c in (*order, *payload)])
 
 
+def sound_keys(members: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rater emails that resolve, and the candidate numbers that do with their groups."""
+    return (sound_members(members).select(F.col("member_email").alias("rater_email")),
+            sound_candidates(candidates).select("candidate_number", "candidate_group"))
+
+
 def resolve_responses(forms: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``resolve_against`` the sound entries of both rosters."""
+    return resolve_against(forms, *sound_keys(members, candidates))
+
+
+def resolve_against(forms: DataFrame, raters: DataFrame, groups: DataFrame) -> DataFrame:
     """Forms with ``candidate_group`` of the sound candidate and a quarantine ``reason``.
 
     ``reason`` is the first failing check of: null_rater, unknown_rater,
     null_candidate, unknown_candidate; null when the response resolves.
     """
-    raters = sound_members(members).select(
-        F.col("member_email").alias("rater_email"), F.lit(True).alias("_rater_ok"))
-    cands = sound_candidates(candidates).select(
-        "candidate_number", "candidate_group", F.lit(True).alias("_cand_ok"))
-    joined = forms.join(raters, "rater_email", "left").join(cands, "candidate_number", "left")
+    joined = (forms.join(raters.withColumn("_rater_ok", F.lit(True)), "rater_email", "left")
+              .join(groups.withColumn("_cand_ok", F.lit(True)), "candidate_number", "left"))
     reason = (F.when(F.col("rater_email").isNull(), "null_rater")
               .when(F.col("_rater_ok").isNull(), "unknown_rater")
               .when(F.col("candidate_number").isNull(), "null_candidate")
@@ -70,8 +78,7 @@ def dedup_keep_last(forms: DataFrame) -> DataFrame:
 
 def resolvable(df: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
     """Rows whose pair resolves, with the sound candidate's group attached."""
-    raters = sound_members(members).select(F.col("member_email").alias("rater_email"))
-    groups = sound_candidates(candidates).select("candidate_number", "candidate_group")
+    raters, groups = sound_keys(members, candidates)
     return df.join(raters, "rater_email", "left_semi").join(groups, "candidate_number", "inner")
 
 

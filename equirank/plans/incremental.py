@@ -1,11 +1,9 @@
-"""Maintain the ratings table round by round with an idempotent upsert.
+"""Maintain the ratings table round by round.
 
-Each round's responses are merged into the table keyed by (rater_email,
+Each round's responses are merged into a table keyed by (rater_email,
 candidate_number): a response replaces the stored row only if its
-(submitted_at, response_id) is greater. The merge is a ``max`` over the
-union of table and batch, so it is order-free and a repeated batch is a
-no-op. Every merge writes a new version folder of the table (copy on
-write), and the table is always the newest complete version.
+(submitted_at, response_id) is greater. So rounds can come in any order, and a
+repeated round changes nothing.
 """
 
 from __future__ import annotations
@@ -13,42 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equirank.operators.cleaning import CLEAN_COLUMNS, LATEST_ORDER, PAIR, eligible_responses
-from equirank.operators.cleaning import latest_per_key
+from equirank.operators.cleaning import LATEST_ORDER, PAIR, eligible_responses
+from equirank.sources.keyed_table import KeyedTable
 
-PAYLOAD = ("score", "candidate_group")
+RATINGS_SCHEMA = ("rater_email string, candidate_number long, candidate_group string, score long, "
+                  "submitted_at timestamp, response_id long")
 
 
-def upsert(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The table after merging ``batch``: per key, the row with the greatest order."""
-    rows = batch.select(*CLEAN_COLUMNS)
-    if table is not None:
-        rows = table.select(*CLEAN_COLUMNS).unionByName(rows)
-    return latest_per_key(rows, PAIR, LATEST_ORDER, PAYLOAD).select(*CLEAN_COLUMNS)
+def ratings_table(path: str) -> KeyedTable:
+    """The latest rating of each pair; a bucket holds whole candidates, so their figures can be read from few."""
+    return KeyedTable(path, RATINGS_SCHEMA, PAIR, LATEST_ORDER, ("candidate_number",))
 
 
-def merge_batch(table_dir: str, version: int, batch: DataFrame,
-                previous: DataFrame | None) -> DataFrame:
-    """Write version ``version`` of the table (``previous`` merged with ``batch``) and read it."""
-    path = f"{table_dir.rstrip('/')}/version={version}"
-    upsert(previous, batch).write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.parquet(path)
+def merge_round(table: KeyedTable, forms: DataFrame, members: DataFrame, candidates: DataFrame, form_round: int | None) -> list[int]:
+    """Merge the resolvable, scored responses of one round; returns the buckets written.
+
+    Copies of a response share its round, so only the round itself is cleaned.
+    """
+    batch = forms.where(F.col("form_round").eqNullSafe(F.lit(form_round)))
+    return table.merge(eligible_responses(batch, members, candidates))
 
 
-def incremental_round_merge(forms: DataFrame, members: DataFrame, candidates: DataFrame,
-                            table_dir: str) -> DataFrame:
-    """Apply the resolvable, scored responses one form_round at a time.
+def incremental_round_merge(forms: DataFrame, members: DataFrame, candidates: DataFrame, path: str) -> DataFrame:
+    """Merge all rounds of ``forms``, one after another, into the table in ``path`` and return the table.
 
-    The first round creates the table; each later round is one merge. The
-    round numbers are a handful of values, read with one small aggregate.
-    Copies of a response share its round, so each merge cleans only its own round.
+    The first one creates it. The round numbers are a handful of values, read
+    with one small aggregate.
     """
-    rounds = [r["form_round"] for r in
-              forms.select("form_round").distinct().orderBy("form_round").collect()]
-    table = None
-    for version, rnd in enumerate(rounds):
-        batch = eligible_responses(forms.filter(F.col("form_round").eqNullSafe(F.lit(rnd))), members, candidates)
-        table = merge_batch(table_dir, version, batch, table)
-    if table is None:
-        return eligible_responses(forms, members, candidates).select(*CLEAN_COLUMNS)
-    return table
+    table = ratings_table(path)
+    for row in forms.select("form_round").distinct().orderBy("form_round").collect():
+        merge_round(table, forms, members, candidates, row["form_round"])
+    return table.read(forms.sparkSession)

@@ -2,39 +2,41 @@
 
 Every job reads a folder of Parquet files as a stream (new files are new
 deliveries), keeps its progress and operator state in a checkpoint folder,
-and writes to sinks that a restart cannot double: either Spark's file sink
-(exactly-once by its commit log) or a *batch log*, where micro-batch ``b``
-overwrites partition ``batch_id=b`` so a replayed batch rewrites the same
-rows. The current table of a batch log is, per key, the row of the greatest
-batch (``latest_rows``) or the sum of per-batch changes (``running_scores``).
-
-State is keyed by response, by (rater, candidate) or by candidate, so no
-single key accumulates an unbounded group; a scalable state store (for
-example RocksDB, ``spark.sql.streaming.stateStore.providerClass``) keeps it
-off the heap.
+and writes to sinks that a restart cannot double: Spark's file sink
+(exactly-once by its commit log), a table that batches are merged into by key,
+or a *batch log*, where micro-batch ``b`` overwrites partition ``batch_id=b``,
+so a replayed batch rewrites the same rows. The current table of a batch log
+is, per key, the row of the greatest batch (``latest_rows``).
+
+State is keyed by response or by candidate, so no single key accumulates an
+unbounded group; a scalable state store (for example RocksDB,
+``spark.sql.streaming.stateStore.providerClass``) keeps it off the heap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equirank.operators.cleaning import PAIR, resolve_responses
+from equirank.operators.cleaning import resolve_against, sound_keys
 from equirank.operators.votes import VALID_VOTES
+from equirank.plans.incremental import ratings_table
+from equirank.runtime import materialize
 from equirank.sources.tables import DISCUSSION_VOTES, RATING_FORMS
-from equirank.streaming import pair_state
 
 QUARANTINE_COLUMNS = ("response_id", "reason", "rater_email", "candidate_number", "score",
                       "submitted_at")
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                files_per_batch: int | None = 1) -> DataFrame:
-    """A stream over the Parquet files landing in ``source_dir``, oldest first."""
+                files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet files landing in ``source_dir``, oldest first.
+
+    A batch takes all files that have landed, or ``files_per_batch`` of them.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -72,7 +74,7 @@ def latest_rows(spark: SparkSession, log_dir: str, keys: Sequence[str],
 # ------------------------------------------------------------------ ingest
 
 def ingest_forms(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                 files_per_batch: int | None = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Land each response once in a Parquet table, dropping repeated deliveries.
 
     De-duplication state holds every response_id seen, so copies are dropped
@@ -87,21 +89,31 @@ def ingest_forms(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
 
 # -------------------------------------------------------------- quarantine
 
-def _quarantine_stream(stream: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
-    resolved = resolve_responses(stream, members, candidates)
+def _read_rosters(members: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound keys of both rosters, read and written once before a stream starts."""
+    raters, groups = sound_keys(members, candidates)
+    return materialize(raters, "stream_raters"), materialize(groups, "stream_candidates")
+
+
+def _quarantine_stream(stream: DataFrame, rosters: tuple[DataFrame, DataFrame]) -> DataFrame:
+    resolved = resolve_against(stream, *rosters)
     return (resolved.filter(F.col("reason").isNotNull()).dropDuplicates(["response_id"])
             .select(*QUARANTINE_COLUMNS))
 
 
+def _eligible(batch: DataFrame, rosters: tuple[DataFrame, DataFrame]) -> DataFrame:
+    return resolve_against(batch, *rosters).where("reason is null and score is not null")
+
+
 def quarantine_forms(spark: SparkSession, source_dir: str, members: DataFrame,
                      candidates: DataFrame, sink_dir: str, checkpoint_dir: str,
-                     files_per_batch: int | None = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Append every unresolvable response once to a quarantine table as it arrives.
 
     The rosters are read in full before the stream starts (stream-static joins).
     """
     stream = read_stream(spark, source_dir, RATING_FORMS, files_per_batch)
-    failing = _quarantine_stream(stream, members, candidates)
+    failing = _quarantine_stream(stream, _read_rosters(members, candidates))
     _run(failing.writeStream.format("parquet").option("path", sink_dir).outputMode("append"),
          checkpoint_dir)
     return spark.read.parquet(sink_dir)
@@ -109,96 +121,60 @@ def quarantine_forms(spark: SparkSession, source_dir: str, members: DataFrame,
 
 # ------------------------------------------------------------------ upsert
 
-LATEST_SCHEMA = T.StructType([
-    T.StructField("rater_email", T.StringType()),
-    T.StructField("candidate_number", T.LongType()),
-    T.StructField("candidate_group", T.StringType()),
-    T.StructField("score", T.LongType()),
-    T.StructField("submitted_at", T.TimestampType()),
-    T.StructField("response_id", T.LongType()),
-])
-
-
 def upsert_latest_scores(spark: SparkSession, source_dir: str, members: DataFrame,
                          candidates: DataFrame, table_dir: str, quarantine_dir: str,
-                         checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Keep the latest score per (rater, candidate) current as responses arrive.
+                         checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep a table of the latest score per (rater, candidate) current as responses arrive.
 
-    The streaming aggregate's state is the merged table: a response replaces
-    a key's row only when its (submitted_at, response_id) is greater, so an
-    older late response changes nothing. Each batch's changed keys go to a
-    batch log; quarantined responses go to their own table.
+    Each batch is merged into the table, where a response replaces a row only
+    when its (submitted_at, response_id) is greater. So an older late response
+    changes nothing, and neither does a batch that a restart repeats.
+    Quarantined responses go to their own table.
     """
-    stream = read_stream(spark, source_dir, RATING_FORMS, files_per_batch)
-    _run(_quarantine_stream(stream, members, candidates).writeStream.format("parquet")
+    stream, rosters = read_stream(spark, source_dir, RATING_FORMS, files_per_batch), _read_rosters(members, candidates)
+    _run(_quarantine_stream(stream, rosters).writeStream.format("parquet")
          .option("path", quarantine_dir).outputMode("append"), f"{checkpoint_dir}/quarantine")
-    resolved = resolve_responses(stream, members, candidates)
-    eligible = resolved.filter(F.col("reason").isNull() & F.col("score").isNotNull())
-    latest = eligible.groupBy(*PAIR).agg(
-        F.max(F.struct("submitted_at", "response_id", "score", "candidate_group")).alias("_l"))
-    changes = latest.select(*PAIR, F.col("_l.candidate_group").alias("candidate_group"),
-                            F.col("_l.score").alias("score"),
-                            F.col("_l.submitted_at").alias("submitted_at"),
-                            F.col("_l.response_id").alias("response_id"))
-    _run(changes.writeStream.outputMode("update").foreachBatch(batch_log_writer(table_dir)),
-         f"{checkpoint_dir}/upsert")
-    return current_latest_scores(spark, table_dir)
-
-
-def current_latest_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted table: per pair, the greatest (submitted_at, response_id) row logged."""
-    log = spark.read.schema(LATEST_SCHEMA).parquet(table_dir)
-    last = F.max(F.struct("submitted_at", "response_id", "score", "candidate_group")).alias("_l")
-    return log.groupBy(*PAIR).agg(last).select(
-        *PAIR, F.col("_l.candidate_group").alias("candidate_group"),
-        F.col("_l.score").alias("score"), F.col("_l.submitted_at").alias("submitted_at"),
-        F.col("_l.response_id").alias("response_id"))
+    table = ratings_table(table_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(materialize(_eligible(batch, rosters), "eligible_responses"))
+
+    _run(stream.writeStream.foreachBatch(merge), f"{checkpoint_dir}/upsert")
+    return table.read(spark)
 
 
 # ---------------------------------------------------------- running scores
 
-DELTA_SCHEMA = T.StructType([
+RUNNING_SCHEMA = T.StructType([
     T.StructField("candidate_number", T.LongType()),
-    T.StructField("d_raters", T.LongType()),
-    T.StructField("d_sum", T.LongType()),
+    T.StructField("num_raters", T.LongType()),
+    T.StructField("score_sum", T.LongType()),
+    T.StructField("unweighted_score", T.DoubleType()),
 ])
 
 
 def candidate_running_scores(spark: SparkSession, source_dir: str, members: DataFrame,
-                             candidates: DataFrame, log_dir: str, checkpoint_dir: str,
-                             files_per_batch: int | None = 1) -> DataFrame:
+                             candidates: DataFrame, table_dir: str, log_dir: str, checkpoint_dir: str,
+                             files_per_batch: int | None = None) -> DataFrame:
     """Running rater count, score sum and mean per candidate; a re-score replaces.
 
-    State is one entry per (rater, candidate), not per candidate, so a popular
-    candidate's raters spread over all tasks. Each batch logs the changes per
-    candidate; the running table is their sum.
+    Each batch is merged into a table of the latest scores. The candidates in
+    it are then summed up anew from their buckets of that table, and their
+    whole rows are written. A repeated batch writes the same rows again.
     """
-    stream = read_stream(spark, source_dir, RATING_FORMS, files_per_batch)
-    resolved = resolve_responses(stream, members, candidates)
-    eligible = resolved.filter(F.col("reason").isNull() & F.col("score").isNotNull()).select(
-        *PAIR, F.unix_micros("submitted_at").alias("sub_us"), "response_id", "score")
-    cloudpickle.register_pickle_by_value(pair_state)
-    deltas = eligible.groupBy(*PAIR).applyInPandasWithState(
-        pair_state.pair_delta, pair_state.DELTA_SCHEMA, pair_state.STATE_SCHEMA, "update",
-        "NoTimeout")
+    stream, rosters = read_stream(spark, source_dir, RATING_FORMS, files_per_batch), _read_rosters(members, candidates)
+    table = ratings_table(table_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_candidate = batch.groupBy("candidate_number").agg(
-            F.sum("d_raters").alias("d_raters"), F.sum("d_sum").alias("d_sum"))
-        batch_log_writer(log_dir)(per_candidate, batch_id)
-
-    _run(deltas.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
-    return running_scores(spark, log_dir)
+        eligible = materialize(_eligible(batch, rosters), "eligible_responses")
+        table.merge(eligible)
+        touched = eligible.select("candidate_number").distinct()
+        totals = (table.read_buckets_of(touched).join(touched, "candidate_number", "left_semi").groupBy("candidate_number")
+                  .agg(F.count("*").alias("num_raters"), F.sum("score").alias("score_sum"), F.avg("score").alias("unweighted_score")))
+        batch_log_writer(log_dir)(totals, batch_id)
 
-
-def running_scores(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Sum of the logged changes: the running scores after the last batch."""
-    log = spark.read.schema(DELTA_SCHEMA).parquet(log_dir)
-    totals = log.groupBy("candidate_number").agg(F.sum("d_raters").alias("num_raters"),
-                                                 F.sum("d_sum").alias("score_sum"))
-    return totals.filter(F.col("num_raters") > 0).select(
-        "candidate_number", F.col("num_raters").cast("long"), F.col("score_sum").cast("long"),
-        (F.col("score_sum") / F.col("num_raters")).alias("unweighted_score"))
+    _run(stream.writeStream.foreachBatch(write), checkpoint_dir)
+    return latest_rows(spark, log_dir, ["candidate_number"], RUNNING_SCHEMA)
 
 
 # ------------------------------------------------------------ daily windows
@@ -215,24 +191,22 @@ WINDOW_SCHEMA = T.StructType([
 def daily_window_counts(spark: SparkSession, source_dir: str, members: DataFrame,
                         candidates: DataFrame, log_dir: str, checkpoint_dir: str,
                         allowed_lateness: str = "24 hours",
-                        files_per_batch: int | None = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Responses and mean score per UTC day of submission and candidate group.
 
     A response received more than ``allowed_lateness`` after its day ends is
-    dropped. Because forms arrive in received_at order and are received after
-    they are submitted, a watermark on submitted_at one second beyond that
-    lateness never passes a day that can still gain a counted response; the
-    watermark then finalizes the day and evicts its state, after which no
-    batch writes that day again. Each batch logs the days it changed.
+    dropped. Forms arrive in received_at order and are received after they are
+    submitted, so none that still counts was submitted more than a day and that
+    lateness before the newest one. The watermark lies one second beyond: it
+    finalizes days that no response can change, and forgets the responses of
+    those days. Each batch logs the days it changed.
     """
-    stream = read_stream(spark, source_dir, RATING_FORMS, files_per_batch)
-    resolved = resolve_responses(stream, members, candidates).dropDuplicates(["response_id"])
-    counted = resolved.filter(F.col("reason").isNull() & F.col("score").isNotNull())
-    day = F.window("submitted_at", "1 day")
-    on_time = counted.withColumn("_day", day).filter(
-        F.col("received_at") <= F.col("_day.end") + F.expr(f"INTERVAL {allowed_lateness}"))
-    agg = (on_time.withWatermark("submitted_at", f"{allowed_lateness} 1 second")
-           .groupBy(F.window("submitted_at", "1 day").alias("w"), "candidate_group")
+    stream = read_stream(spark, source_dir, RATING_FORMS, files_per_batch).withWatermark(
+        "submitted_at", f"{allowed_lateness} 1 day 1 second")
+    once = stream.dropDuplicates(["response_id", "submitted_at"])
+    counted = resolve_against(once, *_read_rosters(members, candidates)).where("reason is null and score is not null")
+    on_time = counted.where(F.col("received_at") <= F.window("submitted_at", "1 day").end + F.expr(f"INTERVAL {allowed_lateness}"))
+    agg = (on_time.groupBy(F.window("submitted_at", "1 day").alias("w"), "candidate_group")
            .agg(F.count(F.lit(1)).alias("responses"), F.avg("score").alias("mean_score"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "candidate_group", "responses", "mean_score"))
@@ -254,7 +228,7 @@ TALLY_SCHEMA = T.StructType([
 
 
 def vote_tally(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
-               files_per_batch: int | None = 1) -> DataFrame:
+               files_per_batch: int | None = None) -> DataFrame:
     """Tally discussion votes per candidate as they are cast, each vote_id once."""
     stream = read_stream(spark, source_dir, DISCUSSION_VOTES, files_per_batch)
     valid = F.col("vote").isin(*VALID_VOTES)
