@@ -48,12 +48,13 @@ def distribution_pivot(dist: DataFrame, levels: Sequence[int] = (1, 2, 3, 4, 5))
 def group_baseline(dist: DataFrame) -> DataFrame:
     """(candidate_group, score, baseline, raters): mean share, each rater counting once.
 
-    Every rater's shares in a group sum to one, so the group's total share is
-    its number of raters (rounded away from float noise); one aggregate and a
-    window over the small (group, level) table give baseline and raters.
+    A rater is counted where their lowest score is, so one aggregate and a window
+    over the small (group, level) table give baseline and raters.
     """
-    sums = dist.groupBy("candidate_group", "score").agg(F.sum("share").alias("_share_sum"))
-    raters = F.round(F.sum("_share_sum").over(Window.partitionBy("candidate_group"))).cast("long")
+    lowest = F.min("score").over(Window.partitionBy(*RG))
+    sums = dist.withColumn("_counts", F.col("score") == lowest).groupBy("candidate_group", "score").agg(
+        F.sum("share").alias("_share_sum"), F.count_if("_counts").alias("_raters"))
+    raters = F.sum("_raters").over(Window.partitionBy("candidate_group")).cast("long")
     return sums.withColumn("raters", raters).select(
         "candidate_group", "score", (F.col("_share_sum") / F.col("raters")).alias("baseline"),
         "raters")
@@ -71,11 +72,12 @@ def pooled_baseline(clean: DataFrame) -> DataFrame:
 def rater_deviation(dist: DataFrame, baseline: DataFrame) -> DataFrame:
     """(rater_email, candidate_group, deviation, num_ratings), deviation rounded to 9 places.
 
-    The baseline has one row per (group, level), so the join is a lookup.
+    The baseline has one row per (group, level), a few dozen whatever the number
+    of ratings, so it is broadcast: a shuffle on those keys would have few tasks.
     """
     total = F.sum("baseline").over(Window.partitionBy("candidate_group"))
     lookup = baseline.select("candidate_group", "score", "baseline", total.alias("_total"))
-    joined = dist.join(lookup, ["candidate_group", "score"])
+    joined = dist.join(F.broadcast(lookup), ["candidate_group", "score"])
     dev = (F.sum(F.abs(F.col("share") - F.col("baseline")) - F.col("baseline"))
            + F.first("_total"))
     out = joined.groupBy(*RG).agg(dev.alias("_dev"), F.sum("ratings").alias("num_ratings"))

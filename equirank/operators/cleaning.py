@@ -10,10 +10,11 @@ order and repeated deliveries never matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from equirank.operators.rosters import sound_candidates, sound_members
+from equirank.runtime import materialize
 
 PAIR = ("rater_email", "candidate_number")
 LATEST_ORDER = ("submitted_at", "response_id")
@@ -94,38 +95,58 @@ def eligible_responses(forms: DataFrame, members: DataFrame, candidates: DataFra
     return resolvable(distinct, members, candidates)
 
 
-def cleaning_audit(forms: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row counting what cleaning removed; the counts add up to rows_read.
+def _checked_pairs(forms: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per pair: its deliveries and responses, its latest scored one, and whether it is ``ok`` with both rosters.
 
-    Copies are collapsed per (pair, response_id), then responses per pair;
-    both aggregates combine map-side before their shuffle, so a response
-    delivered many times or a pair scored many times never lands whole in
-    one task. The rosters are then joined on pair-level rows.
+    Copies are collapsed per (pair, response_id), then responses per pair; both
+    aggregates combine map-side before their shuffle, so a response delivered
+    many times or a pair scored many times never lands whole in one task. The
+    rosters are then joined on pair-level rows.
     """
+    order = F.struct(*LATEST_ORDER, "score")
     per_response = (forms.groupBy(*PAIR, "response_id")
-                    .agg(F.count(F.lit(1)).alias("copies"),
-                         F.max(F.col("score").isNull()).alias("no_score")))
+                    .agg(F.count(F.lit(1)).alias("copies"), F.max(F.when(F.col("score").isNotNull(), order)).alias("given")))
     per_pair = per_response.groupBy(*PAIR).agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("no_score")).alias("incomplete"),
-        F.count_if(~F.col("no_score")).alias("scored"),
-    )
-    raters = sound_members(members).select(
-        F.col("member_email").alias("rater_email"), F.lit(True).alias("_rater_ok"))
-    cands = sound_candidates(candidates).select("candidate_number", F.lit(True).alias("_cand_ok"))
-    checked = (per_pair.join(raters, "rater_email", "left").join(cands, "candidate_number", "left")
-              .withColumn("ok", F.col("_rater_ok").isNotNull() & F.col("_cand_ok").isNotNull()))
-    ok = F.col("ok")
-    return checked.agg(
-        F.sum("rows").alias("rows_read"),
-        (F.sum("rows") - F.sum("responses")).alias("repeated_deliveries"),
-        F.sum(F.when(~ok, F.col("responses")).otherwise(0)).alias("quarantined"),
-        F.sum(F.when(ok, F.col("incomplete")).otherwise(0)).alias("incomplete"),
-        F.sum(F.when(ok & (F.col("scored") > 0), F.col("scored") - 1).otherwise(0)).alias("superseded"),
-        F.count_if(ok & (F.col("scored") > 0)).alias("kept"),
-    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
-               ("rows_read", "repeated_deliveries", "quarantined", "incomplete", "superseded", "kept")])
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("responses"), F.count("given").alias("scored"),
+        F.max("given").alias("latest"))
+    raters, groups = sound_keys(members, candidates)
+    return (per_pair.join(raters.withColumn("_rater_ok", F.lit(True)), "rater_email", "left")
+            .join(groups.withColumn("_cand_ok", F.lit(True)), "candidate_number", "left")
+            .withColumn("ok", F.col("_rater_ok").isNotNull() & F.col("_cand_ok").isNotNull()))
+
+
+def _audit_columns() -> list[Column]:
+    """What cleaning removed, over ``_checked_pairs``; the counts add up to rows_read."""
+    ok, scored = F.col("ok"), F.col("scored")
+    counts = {
+        "rows_read": F.sum("rows"),
+        "repeated_deliveries": F.sum(F.col("rows") - F.col("responses")),
+        "quarantined": F.sum(F.when(~ok, F.col("responses")).otherwise(0)),
+        "incomplete": F.sum(F.when(ok, F.col("responses") - scored).otherwise(0)),
+        "superseded": F.sum(F.when(ok & (scored > 0), scored - 1).otherwise(0)),
+        "kept": F.count_if(ok & (scored > 0)),
+    }
+    return [F.coalesce(count, F.lit(0)).cast("long").alias(name) for name, count in counts.items()]
+
+
+def cleaning_audit(forms: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row counting what cleaning removed; the counts add up to rows_read."""
+    return _checked_pairs(forms, members, candidates).agg(*_audit_columns())
+
+
+def clean_and_audit(forms: DataFrame, members: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The written ``clean_ratings`` and their ``cleaning_audit``, from one pass over the forms.
+
+    The counts are taken while the ratings are written, in the stage that writes them.
+    """
+    seen = Observation()
+    latest = [F.col(f"latest.{name}").alias(name) for name in ("score", *LATEST_ORDER)]
+    clean = (_checked_pairs(forms, members, candidates).observe(seen, *_audit_columns())
+             .where("ok and scored > 0").select(*PAIR, "candidate_group", *latest))
+    written = materialize(clean, "clean_ratings")
+    counts = seen.get
+    return written, forms.sparkSession.createDataFrame(
+        [tuple(counts.values())], ", ".join(f"{name} long" for name in counts))
 
 
 def rescored_pairs(forms: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:

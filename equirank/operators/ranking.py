@@ -228,19 +228,20 @@ def approx_rank(df: DataFrame, key: str, points: int = 400) -> DataFrame:
     return placed.join(F.broadcast(ranks), "_place", "left").drop("_place", "_interval", "_value")
 
 
-def extreme_raters(means: DataFrame, k: int = 5) -> DataFrame:
-    """The k raters with the lowest and the k with the highest mean score.
+def extreme_raters(means: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
+    """The k raters with the lowest and the k with the highest mean score, named from ``names``.
 
-    Ties are broken by email; each side is a distributed top-k.
+    Ties are broken by email. Each side is a distributed top-k; only the raters
+    found are looked up in ``names`` (``member_email``, ``member_name``).
     """
     sides = []
     for side, score_order in (("lowest", F.col("avg_score").asc()),
                               ("highest", F.col("avg_score").desc())):
         order = [score_order, F.col("rater_email").asc()]
-        top = means.orderBy(*order).limit(k)
-        sides.append(top.select(
+        sides.append(means.orderBy(*order).limit(k).select(
             F.lit(side).alias("side"),
             F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"),
-            "rater_email", "member_name", "avg_score",
-            F.col("num_ratings").cast("long")))
-    return sides[0].unionByName(sides[1])
+            "rater_email", "avg_score", F.col("num_ratings").cast("long")))
+    found = F.broadcast(sides[0].unionByName(sides[1]))
+    named = names.select("member_email", "member_name").join(found, F.col("member_email") == F.col("rater_email"), "right")
+    return named.select("side", "position", "rater_email", "member_name", "avg_score", "num_ratings")

@@ -122,11 +122,20 @@ def validate_inputs(forms: DataFrame, members: DataFrame, candidates: DataFrame)
     return out.select("check", "key", F.col("occurrences").cast("long"))
 
 
+def _orphans(forms: DataFrame, key: str, roster: DataFrame) -> DataFrame:
+    """The forms whose ``key`` is not in ``roster`` (null included).
+
+    The distinct keys are checked first. The forms then meet only the keys that
+    are missing, few in a sound session.
+    """
+    known = roster.toDF("known").distinct()
+    missing = forms.select(F.col(key).alias("missing")).distinct().join(known, F.col("missing") == F.col("known"), "left_anti")
+    return forms.join(missing, F.col(key).eqNullSafe(F.col("missing")), "left_semi")
+
+
 def orphan_raters(forms: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct form emails that match no roster email exactly (null included)."""
-    roster = members.select("member_email").distinct()
-    orphans = forms.join(roster, F.col("rater_email") == F.col("member_email"), "left_anti")
-    return orphans.groupBy("rater_email").agg(
+    return _orphans(forms, "rater_email", members.select("member_email")).groupBy("rater_email").agg(
         F.count_distinct("response_id").alias("responses"),
         F.min("submitted_at").alias("first_submitted_at"),
     )
@@ -134,9 +143,7 @@ def orphan_raters(forms: DataFrame, members: DataFrame) -> DataFrame:
 
 def orphan_candidates(forms: DataFrame, candidates: DataFrame) -> DataFrame:
     """Distinct form candidate numbers absent from the candidate roster (null included)."""
-    roster = candidates.select("candidate_number").distinct()
-    orphans = forms.join(roster, "candidate_number", "left_anti")
-    return orphans.groupBy("candidate_number").agg(
+    return _orphans(forms, "candidate_number", candidates.select("candidate_number")).groupBy("candidate_number").agg(
         F.count_distinct("response_id").alias("responses"),
         F.count_distinct("rater_email").alias("raters"),
         F.min("submitted_at").alias("first_submitted_at"),

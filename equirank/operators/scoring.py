@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equirank.functions.ratios import exact_ratio
+from equirank.operators.skew import join_lookup
 
 
 # The figures that a reader of the scores needs, without the sums that ranking uses.
@@ -87,12 +88,12 @@ def weighted_mean_group_matched(clean: DataFrame, weights: DataFrame) -> DataFra
 def extreme_ratings(clean: DataFrame) -> DataFrame:
     """Every cleaned rating equal to its candidate's minimum or maximum score.
 
-    The per-candidate range is a small aggregate joined back to the ratings,
-    rather than a window that would put a popular candidate in one task.
+    The per-candidate range is a small aggregate joined back to the ratings. The
+    ratings of a popular candidate are not shuffled for it.
     """
-    ranges = clean.groupBy("candidate_number").agg(F.min("score").alias("_min"),
-                                                   F.max("score").alias("_max"))
-    joined = clean.join(ranges, "candidate_number")
+    ranges = clean.groupBy("candidate_number").agg(
+        F.min("score").alias("_min"), F.max("score").alias("_max"), F.count("*").alias("_ratings"))
+    joined = join_lookup(clean, ranges, "candidate_number", "_ratings")
     hit = (F.col("score") == F.col("_min")) | (F.col("score") == F.col("_max"))
     return joined.filter(hit).select(
         "rater_email", "candidate_number", "score",

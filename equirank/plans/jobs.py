@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equirank.functions.weights import QUANTILE_WEIGHTS
-from equirank.operators import bias, cleaning, panel, ranking, rosters, scoring, votes
+from equirank.operators import bias, cleaning, panel, ranking, rosters, scoring, spans, votes
 from equirank.plans.pipeline import (
     ScoredSession,
     calibrated_schedule,
@@ -205,6 +205,13 @@ def approx_candidate_rater_count(spark: SparkSession, data_dir: str) -> DataFram
     return scoring.approx_candidate_rater_count(read_table(spark, data_dir, "rating_forms"))
 
 
+def round_span_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of every round, then answer all spans of rounds from the summaries alone."""
+    path = job_folder(spark, "round_summaries")
+    spans.store_rounds(read_table(spark, data_dir, "rating_forms"), path)
+    return spans.span_figures(spark, path, read_table(spark, data_dir, "form_rounds"))
+
+
 def candidate_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     ext = scoring.candidate_extremes(scored_session(spark, data_dir).clean)
     return ext.select("candidate_number", "lowest_score", "lowest_raters", "highest_score",
@@ -238,10 +245,7 @@ def weighted_mean_group_matched(spark: SparkSession, data_dir: str) -> DataFrame
 
 def extreme_raters_topk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     ss = scored_session(spark, data_dir)
-    named = ss.rater_means.join(
-        ss.sound_members.select(F.col("member_email").alias("rater_email"), "member_name"),
-        "rater_email", "left")
-    return ranking.extreme_raters(named, k)
+    return ranking.extreme_raters(ss.rater_means, ss.sound_members, k)
 
 
 # ---------------------------------------------------------------- ranking

@@ -178,8 +178,9 @@ def test_rater_group_coverage(session):
     assert got["dov"]["groups"] == 1 and got["dov"]["inflation"] == pytest.approx(1.0)
 
 
-def test_merging_a_batch_again_changes_nothing(session):
-    from equirank.plans.incremental import upsert
-    once = upsert(None, session.clean)
-    twice = upsert(once, session.clean)
-    assert once.count() == 13 and once.exceptAll(twice).count() == 0 and twice.count() == 13
+def test_merging_a_batch_again_changes_nothing(session, spark, tmp_path):
+    from equirank.plans.incremental import ratings_table
+    table = ratings_table(str(tmp_path))
+    want = sorted(map(tuple, session.clean.collect()))
+    assert len(want) == 13 and table.merge(session.clean) and sorted(map(tuple, table.read(spark).collect())) == want
+    assert table.merge(session.clean) == [] and sorted(map(tuple, table.read(spark).collect())) == want
