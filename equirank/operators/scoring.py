@@ -8,6 +8,8 @@ weighted mean is an exact ratio of two long sums of weight hundredths.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,20 @@ def score_items(rated: DataFrame) -> DataFrame:
     )
 
 
+def weighted_means(clean: DataFrame, weights: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each candidate's weighted score under several weights at once, with the exact sums behind each.
+
+    ``weights`` has a column for each of ``names`` per rater and group. The ratings
+    are joined and aggregated once, however many weights there are.
+    """
+    rated = clean.join(weights, ["rater_email", "candidate_group"])
+    sums = rated.groupBy("candidate_number", "candidate_group").agg(
+        *[F.sum(F.col("score") * F.col(name)).alias(f"weighted_sum_{name}") for name in names],
+        *[F.sum(name).alias(f"weight_sum_{name}") for name in names])
+    return sums.select("*", *[exact_ratio(F.col(f"weighted_sum_{name}"), F.col(f"weight_sum_{name}")).alias(f"weighted_score_{name}")
+                              for name in names])
+
+
 def weighted_mean_group_matched(clean: DataFrame, weights: DataFrame) -> DataFrame:
     """Each rating weighted by its rater's weight for that candidate's own group."""
     rated = clean.join(weights.select("rater_email", "candidate_group", "weight_hundredths"),

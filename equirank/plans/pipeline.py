@@ -11,12 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equirank.functions.weights import DEFAULT_SCHEDULE
 from equirank.operators import bias, cleaning, ranking, rosters, scoring
-from equirank.operators.scoring import WEIGHTED_FRACTION
 from equirank.runtime import materialize
 
 BASELINES = ("rater_shares", "pooled")
@@ -114,13 +113,19 @@ class ScoredSession:
     def effective(self) -> DataFrame:
         return bias.effective_rater_weight(self.weights)
 
+    @cached_property
+    def group_weights(self) -> DataFrame:
+        """The weight ``e``, in hundredths, of each rater's ratings in each group they rated."""
+        hundredths = F.col("weight_hundredths")
+        if self.weight_scope == "summed":
+            hundredths = F.sum(hundredths).over(Window.partitionBy("rater_email"))
+        return self.weights.select("rater_email", "candidate_group", hundredths.alias("e"))
+
     @cached_property
     def rated(self) -> DataFrame:
         """Cleaned ratings with the weight ``e`` each one carries, in hundredths."""
         if self.weight_scope == "group":
-            w = self.weights.select("rater_email", "candidate_group",
-                                    F.col("weight_hundredths").alias("e"))
-            return self.clean.join(w, ["rater_email", "candidate_group"])
+            return self.clean.join(self.group_weights, ["rater_email", "candidate_group"])
         return scoring.weighted_ratings(self.clean, self.effective)
 
     @cached_property
@@ -185,24 +190,24 @@ class ScoredSession:
 
 def rank_change_report(session: ScoredSession, base: ScoredSession,
                        with_percentiles: bool = False) -> DataFrame:
-    """Ranks of ``session``'s weighted score next to the default ranking's rank.
+    """Ranks of ``session``'s weighted score next to the rank under ``base``'s weights.
 
-    Both rankings run in one stacked pass over the candidates.
+    Both sessions have the same cleaned ratings. These are joined with the weights
+    of both and summed up once, and all rankings run in one stacked pass.
     """
     pct = with_percentiles
-    scores = session.scores.select("candidate_number", "candidate_group", "weighted_score", *WEIGHTED_FRACTION)
-    base_fraction = ("_base_sum", "_base_weights")
-    base_scores = base.scores.select("candidate_number", "weighted_score", *WEIGHTED_FRACTION).toDF(
-        "candidate_number", "_base_score", *base_fraction)
-    both = scores.join(base_scores, "candidate_number", "left")
-    out = ranking.rank_columns(both, "candidate_number", [
-        ranking.RankSpec("weighted_score", None, "rank", "percentile" if pct else None, WEIGHTED_FRACTION),
-        ranking.RankSpec("weighted_score", "candidate_group", "rank_by_group",
-                         "percentile_by_group" if pct else None, WEIGHTED_FRACTION),
-        ranking.RankSpec("_base_score", None, "_base_rank", fraction=base_fraction),
+    both = session.group_weights.withColumnRenamed("e", "e0").join(
+        base.group_weights.withColumnRenamed("e", "e1"), ["rater_email", "candidate_group"])
+    scores = materialize(scoring.weighted_means(session.clean, both, ["e0", "e1"]), "compared_scores")
+    new, old = ("weighted_sum_e0", "weight_sum_e0"), ("weighted_sum_e1", "weight_sum_e1")
+    out = ranking.rank_columns(scores, "candidate_number", [
+        ranking.RankSpec("weighted_score_e0", None, "rank", "percentile" if pct else None, new),
+        ranking.RankSpec("weighted_score_e0", "candidate_group", "rank_by_group",
+                         "percentile_by_group" if pct else None, new),
+        ranking.RankSpec("weighted_score_e1", None, "_base_rank", fraction=old),
     ])
     out = out.withColumn("rank_change", (F.col("_base_rank") - F.col("rank")).cast("long"))
-    cols = ["candidate_number", "candidate_group", "weighted_score", "rank"]
+    cols = ["candidate_number", "candidate_group", F.col("weighted_score_e0").alias("weighted_score"), "rank"]
     if with_percentiles:
         cols += ["percentile", "rank_by_group", "percentile_by_group"]
     else:
