@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from equirank.llm.texts import WHITE_SPACE, documents, split_words, text_slices
 
@@ -92,27 +91,32 @@ RULES: dict[str, Callable[[Measured], bool]] = {
 }
 
 
-def order_rules(sample: DataFrame, rules: dict[str, Callable[[Measured], bool]] = RULES) -> list[str]:
-    """Names of ``rules`` by rejected texts per second of running them on the ``text`` of ``sample``, best first.
+def order_rules(docs: DataFrame, rules: dict[str, Callable[[Measured], bool]] = RULES,
+                sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """Names of ``rules`` by rejected texts per second of running them, best first.
 
-    The rules are timed where the texts are. One that rejects no text counts
-    half a rejection, so cheap ones go first.
+    The rules are timed where the texts are, on up to ``sample_rows`` rows of the
+    first partition that has any. One that rejects no text counts half a
+    rejection, so cheap ones go first.
     """
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spent, rejected = dict.fromkeys(rules, 0.0), dict.fromkeys(rules, 0)
+        spent, rejected, left = dict.fromkeys(rules, 0.0), dict.fromkeys(rules, 0), sample_rows
         for batch in text_slices(batches):
-            measured = [Measured(text) for text in batch.column("text").to_pylist()]
+            # The rest is read but not measured, since a task takes in all of its rows.
+            measured = [Measured(text) for text in batch.column("text").slice(0, left).to_pylist()]
+            left -= len(measured)
             for name, rejects in rules.items():
                 began = time.perf_counter()
                 rejected[name] += sum(map(rejects, measured))
                 spent[name] += time.perf_counter() - began
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(rules)), pa.array(list(spent.values())), pa.array(list(rejected.values()), pa.int64())],
-            ["name", "seconds", "rejected"])
-
-    found = (sample.select("text").mapInArrow(measure, "name string, seconds double, rejected long")
-             .groupBy("name").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect())
-    gain = {row["name"]: max(row["rejected"], 0.5) / max(row["seconds"], 1e-9) for row in found}
+        if left < sample_rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(rules)), pa.array([max(rejected[name], 0.5) / max(spent[name], 1e-9) for name in rules])],
+                ["name", "gain"])
+
+    # Taking a few rows runs the first partition alone, and others only if it is empty.
+    found = documents(docs).select("text").mapInArrow(measure, "name string, gain double").take(len(rules))
+    gain = {row["name"]: row["gain"] for row in found}
     return sorted(rules, key=lambda name: gain.get(name, 0.0), reverse=True)
 
 
@@ -130,7 +134,7 @@ def apply_rules(docs: DataFrame, rules: dict[str, Callable[[Measured], bool]] =
     rows get equal verdicts, and an empty table gives an empty result.
     """
     texts = documents(docs)
-    order = order_rules(texts.limit(sample_rows), rules)
+    order = order_rules(docs.select("doc_id", "text"), rules, sample_rows)
 
     def judge(doc_id, text: str) -> dict:
         m = Measured(text)
