@@ -42,7 +42,7 @@ LEGAL_PAIRS = ("su", "ua", "au")
 NOTHING, SYSTEM, USER, ASSISTANT = range(4)
 CLOSING = {NOTHING: "", SYSTEM: "II", USER: "I", ASSISTANT: ""}
 ROLES = {"u": "user", "a": "assistant"}
-WHITE_SPACE = " \\t\\n\\u000B\\f\\r"
+WHITE_SPACE = " \t\n\v\f\r"
 BATCH_CHARS = 1 << 20
 ROW_CHARS = 64
 
@@ -190,7 +190,7 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     gives an empty result. No texts are shuffled, only each one's hash and last
     visible character, and a task holds those of one conversation at a time.
     """
-    visible = F.expr(rf"trim(TRAILING '{WHITE_SPACE}' FROM text)")
+    visible = F.rtrim("text", F.lit(WHITE_SPACE))
     rows = _rows(turns).select("conv_id", "turn", "role", "row_key", F.right(visible, F.lit(1)).alias("last"))
     kind = turns.schema["conv_id"].dataType
 

@@ -74,7 +74,7 @@ def plain_report(rows):
 @pytest.fixture(scope="module")
 def turns(spark):
     chance, rows = random.Random(9), []
-    texts = ["Yes.", "No!\n", "Why?  ", "and then", "", " \t", "Fine. \v", "é\U0001f600", "x" * 300000 + "."]
+    texts = ["Yes.", "No!\n", "Why?  ", "and then", "", " \t", "Fine. \v", "Well.\f\r", "Half.f", "f", "é\U0001f600", "x" * 300000 + "."]
     for conv_id in [*range(80), None]:
         for turn in range(chance.randint(1, 9)):
             row = (conv_id, turn * chance.choice((1, 1, 2)), chance.choice(("user", "assistant", "user", "assistant", "system", "tool")),
