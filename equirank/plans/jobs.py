@@ -9,7 +9,6 @@ the shared folder (``spark.checkpoint.dir``) and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from equirank.functions.weights import QUANTILE_WEIGHTS
 from equirank.operators import bias, cleaning, panel, ranking, rosters, scoring, spans, votes
