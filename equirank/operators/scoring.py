@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equirank.functions.ratios import exact_ratio
+from equirank.operators.lists import ordered_lists
 from equirank.operators.skew import join_lookup
 
 
@@ -129,14 +130,13 @@ def candidate_extremes(clean: DataFrame, names: DataFrame | None = None) -> Data
                        "rater_email", "left")
     else:
         ext = ext.withColumn("member_name", F.lit(None).cast("string"))
-    entry = F.struct("rater_email", "member_name")
-    agg = ext.groupBy("candidate_number").agg(
-        F.min("score").alias("lowest_score"),
-        F.max("score").alias("highest_score"),
-        F.array_sort(F.collect_list(F.when(F.col("is_lowest"), entry))).alias("_low"),
-        F.array_sort(F.collect_list(F.when(F.col("is_highest"), entry))).alias("_high"),
-    )
-    return agg.select(
+    fields = ("member_name", "score", "is_lowest", "is_highest")
+    lists = ordered_lists(ext, "candidate_number", ["rater_email"], fields, "_rated").select(
+        "candidate_number", F.array_min("_rated.score").alias("lowest_score"),
+        F.array_max("_rated.score").alias("highest_score"),
+        F.filter("_rated", lambda rated: rated["is_lowest"]).alias("_low"),
+        F.filter("_rated", lambda rated: rated["is_highest"]).alias("_high"))
+    return lists.select(
         "candidate_number", "lowest_score",
         F.col("_low.rater_email").alias("lowest_raters"),
         F.col("_low.member_name").alias("lowest_names"),
@@ -192,8 +192,6 @@ def candidate_rater_list(clean: DataFrame, names: DataFrame) -> DataFrame:
     named = clean.select("candidate_number", "rater_email").join(
         names.select(F.col("member_email").alias("rater_email"), "member_name"),
         "rater_email", "left")
-    agg = named.groupBy("candidate_number").agg(
-        F.array_sort(F.collect_list(F.struct("rater_email", "member_name"))).alias("_l"))
-    return agg.select("candidate_number", F.col("_l.rater_email").alias("raters"),
-                      F.col("_l.member_name").alias("names"),
-                      F.size("_l").cast("long").alias("num_raters"))
+    return ordered_lists(named, "candidate_number", ["rater_email"], ["member_name"], "_l").select(
+        "candidate_number", F.col("_l.rater_email").alias("raters"),
+        F.col("_l.member_name").alias("names"), F.size("_l").cast("long").alias("num_raters"))

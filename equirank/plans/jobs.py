@@ -11,17 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from equirank.functions.weights import QUANTILE_WEIGHTS
-from equirank.operators import bias, cleaning, panel, ranking, rosters, scoring, spans, votes
+from equirank.operators import bias, cleaning, panel, ranges, ranking, repairs, rosters, scoring, spans, votes
 from equirank.plans.pipeline import (
     ScoredSession,
     calibrated_schedule,
     rank_change_report,
     schedule_rows,
 )
-from equirank.plans import incremental, standings
+from equirank.plans import discussion, incremental, standings
 from equirank.plans.reports import read_rater_csv, run_job, write_rater_report
 from equirank.runtime import job_folder, materialize
-from equirank.sources.tables import load_session, read_table
+from equirank.sources.sinks import write_table
+from equirank.sources.tables import load_session, read_table, table_path
 
 
 def scored_session(spark: SparkSession, data_dir: str, **options) -> ScoredSession:
@@ -102,6 +103,14 @@ def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rosters.unrated_candidates(ss.forms, ss.candidates, ss.clean)
 
 
+def repair_rater_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the forms with mistyped emails repaired to a table of their own, and tell what became of each such response."""
+    s = load_session(spark, data_dir)
+    path = table_path(job_folder(spark, "repaired_forms"), "rating_forms")
+    write_table(repairs.repair_forms(s.forms, s.members), path)
+    return repairs.repair_outcomes(spark.read.parquet(path), s.candidates)
+
+
 def round_submission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = load_session(spark, data_dir, with_rounds=True)
     return cleaning.round_submission_summary(s.forms, s.rounds, s.members, s.candidates)
@@ -288,6 +297,12 @@ def rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
         "unweighted_rank_by_group", "rank_diff_by_group")
 
 
+def rank_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranks that each candidate could have by chance alone."""
+    ss = scored_session(spark, data_dir)
+    return ranges.rank_ranges(ss.rated, ss.scores, ss.ranks)
+
+
 def standing_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and ranks as they stood after each rating day."""
     s = load_session(spark, data_dir, with_rounds=True)
@@ -354,6 +369,13 @@ def item_report_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
                    job_folder(spark, "item_report_quarantined"), strict=False).item_report
 
 
+def discussion_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discussion sheets, written as a table that keeps all text unchanged."""
+    path = f"{job_folder(spark, 'discussion_sheet')}/sheets"
+    write_table(discussion.discussion_sheet(scored_session(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
 def calibrated_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scored_session(spark, data_dir)
     cutoffs = calibrated_schedule(base, QUANTILE_WEIGHTS, exact=True)

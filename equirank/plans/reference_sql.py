@@ -583,6 +583,63 @@ SELECT class_year, candidate_group, count(*) num_ratings, count(DISTINCT rater_e
 FROM gaps WHERE gap IS NOT NULL GROUP BY class_year, candidate_group""")
 
 # Exact while an entry's weights sum to less than 10^12: fractions then differ by more than 10^-24.
+RANK_RANGES_SQL = _with(RANKS + """,
+spread AS (
+  SELECT sqrt(sum((c.score - s.unweighted_score) ** 2) / nullif(count(*) - count(DISTINCT c.candidate_number), 0)) AS spread
+  FROM clean c JOIN scores s USING (candidate_number)),
+margins AS (
+  SELECT candidate_number, 1.96 * (SELECT spread FROM spread) * sqrt(sum(e * e)) / sum(e) AS margin
+  FROM rated GROUP BY candidate_number),
+bounds AS (
+  SELECT candidate_number, weighted_score, weighted_score - margin AS low_score, weighted_score + margin AS high_score, rank
+  FROM ranks JOIN margins USING (candidate_number))
+""", """
+SELECT *, 1 + (SELECT count(*) FROM bounds o WHERE o.low_score > b.high_score + 1e-9) AS best_rank,
+  (SELECT count(*) FROM bounds) - (SELECT count(*) FROM bounds o WHERE o.high_score < b.low_score - 1e-9) AS worst_rank
+FROM bounds b""")
+
+REPAIR_RATER_EMAILS_SQL = _with(RESOLVED + """,
+plain AS (
+  SELECT DISTINCT member_email, translate(trim(member_email, E' \\t\\r\\n'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
+  FROM members),
+matches AS (
+  SELECT plain, max(member_email) AS matched_email FROM plain GROUP BY plain
+  HAVING count(*) = 1 AND max(member_email) IN (SELECT member_email FROM sound_members)),
+repaired AS (
+  SELECT r.*, m.matched_email, coalesce(m.matched_email, r.rater_email) AS email FROM resolved r LEFT JOIN matches m
+    ON r.reason = 'unknown_rater'
+    AND m.plain = translate(trim(r.rater_email, E' \\t\\r\\n'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')),
+usable AS (
+  SELECT * FROM repaired WHERE score IS NOT NULL AND candidate_number IN (SELECT candidate_number FROM sound_candidates)),
+latest AS (SELECT email, candidate_number, arg_max(response_id, (submitted_at, response_id)) AS winner FROM usable GROUP BY ALL),
+earlier AS (
+  SELECT email, candidate_number, arg_max(score, (submitted_at, response_id)) AS previous FROM usable WHERE reason IS NULL GROUP BY ALL)
+""", """
+SELECT response_id, rater_email, matched_email, candidate_number, score,
+  CASE WHEN matched_email IS NULL THEN 'unmatched' WHEN winner IS NULL OR score IS NULL THEN 'dropped'
+       WHEN winner = response_id THEN 'counted' ELSE 'superseded' END AS outcome,
+  CASE WHEN matched_email IS NOT NULL AND score IS NOT NULL AND winner = response_id THEN previous END AS previous_score
+FROM repaired LEFT JOIN latest USING (email, candidate_number) LEFT JOIN earlier USING (email, candidate_number)
+WHERE reason = 'unknown_rater'""")
+
+DISCUSSION_SHEET_SQL = _with(RANKS + """,
+names AS (
+  SELECT candidate_number, list(member_name ORDER BY rater_email) AS names
+  FROM clean JOIN sound_members ON rater_email = member_email GROUP BY candidate_number),
+comments AS (
+  SELECT candidate_number,
+    list({'member_name': member_name, 'score': score, 'note': notes} ORDER BY submitted_at, response_id) AS comments
+  FROM resolved JOIN sound_members ON rater_email = member_email
+  WHERE reason IS NULL AND regexp_matches(notes, '[^ \\t\\r\\n]') GROUP BY candidate_number)
+""", """
+SELECT s.candidate_number, candidate_name, s.candidate_group, rank, s.weighted_score, s.unweighted_score,
+  low.member_name AS lowest_rater, lowest_score, high.member_name AS highest_rater, highest_score, names,
+  coalesce(comments, []) AS comments
+FROM scores s JOIN ranks USING (candidate_number) JOIN sound_candidates USING (candidate_number)
+JOIN names USING (candidate_number) LEFT JOIN comments USING (candidate_number)
+LEFT JOIN sound_members low ON low.member_email = lowest_rater
+LEFT JOIN sound_members high ON high.member_email = highest_rater""")
+
 RANK_PANEL_ENTRIES_SQL = """
 WITH last AS (
   SELECT reader_id, entry_number, arg_max(score, score_id) score FROM panel_scores
@@ -629,6 +686,9 @@ SCHEMA_CHECK_SQL = schema_check_sql({
 BY_JOB = {
     "bloc_scoring": BLOC_SCORING_SQL,
     "rank_panel_entries": RANK_PANEL_ENTRIES_SQL,
+    "rank_ranges": RANK_RANGES_SQL,
+    "repair_rater_emails": REPAIR_RATER_EMAILS_SQL,
+    "discussion_sheet": DISCUSSION_SHEET_SQL,
     "validate_inputs": VALIDATE_INPUTS_SQL,
     "quarantined_forms": QUARANTINED_FORMS_SQL,
     "clean_ratings": CLEAN_RATINGS_SQL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ("rating_forms", "members", "candidates", "discussion_votes", "form_rounds",
           "panel_readers", "panel_scores")
@@ -23,6 +24,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _plain(v):
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _plain(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
