@@ -314,6 +314,14 @@ def rank_panel_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.rank_entries(read_table(spark, data_dir, "panel_scores"), read_table(spark, data_dir, "panel_readers"))
 
 
+def panel_leniency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's entries ranked without their readers' leniency, which is written to a table of its own."""
+    report, leniencies = panel.rank_without_leniency(
+        read_table(spark, data_dir, "panel_scores"), read_table(spark, data_dir, "panel_readers"))
+    write_table(leniencies, f"{job_folder(spark, 'panel_leniency')}/readers")
+    return report
+
+
 def top_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return ranking.top_movers(scored_session(spark, data_dir).ranks, k)
 
