@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equirank.plans.reports import JobResult, run_job
-from equirank.runtime import materialize
 from equirank.sources.csv_forms import read_csv_table
 from equirank.sources.tables import CANDIDATES, MEMBERS, RATING_FORMS
 
@@ -21,11 +20,10 @@ ROSTER = T.StructType([MEMBERS["member_email"], MEMBERS["member_name"]])
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """The scores as form responses whose ``response_id`` grows in file order."""
-    return materialize(
-        read_csv_table(spark, path, SCORES, null_token="", order="response_id").select(
-            *[F.col({"rater_email": "member_email"}.get(field.name, field.name)).alias(field.name)
-              if field.name in ("response_id", "rater_email", "candidate_number", "score")
-              else F.lit(None).cast(field.dataType).alias(field.name) for field in RATING_FORMS]), "csv_scores")
+    return read_csv_table(spark, path, SCORES, null_token="", order="response_id").select(
+        *[F.col({"rater_email": "member_email"}.get(field.name, field.name)).alias(field.name)
+          if field.name in ("response_id", "rater_email", "candidate_number", "score")
+          else F.lit(None).cast(field.dataType).alias(field.name) for field in RATING_FORMS])
 
 
 def run_csv_job(spark: SparkSession, scores: str, members: str, candidates: str, out_dir: str) -> JobResult:

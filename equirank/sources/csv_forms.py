@@ -9,10 +9,13 @@ fails rather than turning the field into a null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equirank.runtime import materialize
 from equirank.sources.tables import RATING_FORMS
 
 NULL_TOKEN = "N/A"
@@ -49,9 +52,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
                    null_token: str = NULL_TOKEN, order: str | None = None) -> DataFrame:
     """Read a folder of headed CSV files into ``schema``, binding columns by name.
 
-    Runs one validating pass; raises ``CsvParseError`` naming the file, the
-    column and the text of the first field that does not parse. ``order`` names
-    a further column that grows in file order.
+    The files are read once: their fields are checked while the typed rows are
+    written to a table in the shared folder, which is returned. Raises
+    ``CsvParseError`` naming the file, the column and the text of a field that does
+    not parse, in the first such file by name. ``order`` names a further column that
+    grows in file order.
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("quote", '"').option("escape", '"').option("nullValue", null_token)
@@ -66,22 +71,18 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
         *[_parse(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
         *[F.col(f.name).alias(f"_raw_{f.name}") for f in schema.fields],
         "_file", *place)
-    bad = None
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            continue
-        cond = F.col(f"_raw_{f.name}").isNotNull() & F.col(f.name).isNull()
-        report = F.struct(F.lit(f.name).alias("column"), F.col(f"_raw_{f.name}").alias("text"))
-        clause = F.when(cond, report)
-        bad = clause if bad is None else F.coalesce(bad, clause)
-    if bad is not None:
-        first = (parsed.select(F.col("_file"), bad.alias("_bad"))
-                 .filter(F.col("_bad").isNotNull()).limit(1).collect())
-        if first:
-            row = first[0]
-            raise CsvParseError(f"{row['_file']}: field {row['_bad']['column']!r} does not parse: "
-                                f"{row['_bad']['text']!r}")
-    return parsed.select(*[f.name for f in schema.fields], *[order] * bool(order))
+    faults = [
+        F.when(F.col(f"_raw_{f.name}").isNotNull() & F.col(f.name).isNull(),
+               F.to_json(F.struct("_file", F.lit(f.name).alias("column"), F.col(f"_raw_{f.name}").alias("text"))))
+        for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    seen = Observation()
+    table = materialize(
+        parsed.observe(seen, F.min(F.coalesce(*faults, F.lit(None).cast("string"))).alias("fault"))
+        .select(*[f.name for f in schema.fields], *[order] * bool(order)), "csv_rows")
+    if seen.get["fault"]:
+        fault = json.loads(seen.get["fault"])
+        raise CsvParseError(f"{fault['_file']}: field {fault['column']!r} does not parse: {fault['text']!r}")
+    return table
 
 
 def read_form_csv(spark: SparkSession, path: str) -> DataFrame:
