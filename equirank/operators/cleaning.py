@@ -95,6 +95,21 @@ def eligible_responses(forms: DataFrame, members: DataFrame, candidates: DataFra
     return resolvable(distinct, members, candidates)
 
 
+def read_sound_keys(members: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``sound_keys``, written once for a job that looks up several batches in them."""
+    raters, groups = sound_keys(members, candidates)
+    return materialize(raters, "sound_raters"), materialize(groups, "sound_candidates")
+
+
+def scored_against(forms: DataFrame, raters: DataFrame, groups: DataFrame) -> DataFrame:
+    """Resolvable responses with a score, group attached, copies as delivered.
+
+    The raters come last: rows are then dealt out by rater, so the latest of each
+    pair is found without another shuffle, and a popular candidate's are spread.
+    """
+    return drop_incomplete(forms).join(groups, "candidate_number").join(raters, "rater_email")
+
+
 def _checked_pairs(forms: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per pair: its deliveries and responses, its latest scored one, and whether it is ``ok`` with both rosters.
 

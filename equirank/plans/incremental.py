@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equirank.operators.cleaning import LATEST_ORDER, PAIR, eligible_responses
+from equirank.operators.cleaning import LATEST_ORDER, PAIR, read_sound_keys, scored_against, sound_keys
 from equirank.sources.keyed_table import KeyedTable
 
 RATINGS_SCHEMA = ("rater_email string, candidate_number long, candidate_group string, score long, "
@@ -23,22 +23,26 @@ def ratings_table(path: str) -> KeyedTable:
     return KeyedTable(path, RATINGS_SCHEMA, PAIR, LATEST_ORDER, ("candidate_number",))
 
 
+def _merge(table: KeyedTable, forms: DataFrame, rosters: tuple[DataFrame, DataFrame], form_round: int | None) -> list[int]:
+    batch = forms.where(F.col("form_round").eqNullSafe(F.lit(form_round)))
+    return table.merge(scored_against(batch, *rosters))
+
+
 def merge_round(table: KeyedTable, forms: DataFrame, members: DataFrame, candidates: DataFrame, form_round: int | None) -> list[int]:
     """Merge the resolvable, scored responses of one round; returns the buckets written.
 
     Copies of a response share its round, so only the round itself is cleaned.
     """
-    batch = forms.where(F.col("form_round").eqNullSafe(F.lit(form_round)))
-    return table.merge(eligible_responses(batch, members, candidates))
+    return _merge(table, forms, sound_keys(members, candidates), form_round)
 
 
 def incremental_round_merge(forms: DataFrame, members: DataFrame, candidates: DataFrame, path: str) -> DataFrame:
     """Merge all rounds of ``forms``, one after another, into the table in ``path`` and return the table.
 
-    The first one creates it. The round numbers are a handful of values, read
-    with one small aggregate.
+    The first one creates it. The rosters are read once for all rounds. The round
+    numbers are a handful of values, read with one small aggregate.
     """
-    table = ratings_table(path)
+    table, rosters = ratings_table(path), read_sound_keys(members, candidates)
     for row in forms.select("form_round").distinct().orderBy("form_round").collect():
-        merge_round(table, forms, members, candidates, row["form_round"])
+        _merge(table, forms, rosters, row["form_round"])
     return table.read(forms.sparkSession)

@@ -3,6 +3,7 @@
 import glob
 import os
 
+from equirank.sources import keyed_table
 from equirank.sources.keyed_table import KeyedTable
 
 SCHEMA = "name string, item long, score long, at long"
@@ -50,3 +51,19 @@ def test_a_merge_without_its_record_has_no_effect(spark, tmp_path):
     assert rows(table, spark) == [("a", 1, 1, 1)]
     merge([("a", 1, 2, 2)])
     assert rows(table, spark) == [("a", 1, 2, 2)]
+
+
+def test_a_merge_writes_its_newer_rows_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_PIECES", 3)
+    table, merge = make(tmp_path, spark)
+    merge([(name, 1, 0, 5) for name in "abcdefgh"])
+    for at in (6, 7):
+        assert len(merge([("a", 1, at, at), ("b", 1, 9, 4)])) == 1
+        assert spark.read.parquet(f"{tmp_path}/table/data/version={at - 4}").count() == 1
+    assert [len(versions) for versions in table.pieces(spark).values()] == [3]
+    # The fourth piece is one too many: the bucket is written anew as one.
+    merge([("a", 1, 8, 8)])
+    assert [len(versions) for versions in table.pieces(spark).values()] == [1]
+    assert rows(table, spark) == [("a", 1, 8, 8)] + [(name, 1, 0, 5) for name in "bcdefgh"]
+    merge([("h", 1, 2, 6)])
+    assert rows(table, spark)[-1] == ("h", 1, 2, 6) and len(rows(table, spark)) == 8
