@@ -94,13 +94,13 @@ def rater_weights(deviation: DataFrame,
         "weight", F.col("weight_hundredths") / F.lit(100.0))
 
 
-def effective_rater_weight(weights: DataFrame) -> DataFrame:
-    """Per rater: groups rated and the exact sum of their group weights."""
-    return weights.groupBy("rater_email").agg(
+def effective_rater_weight(weights: DataFrame, *periods: str) -> DataFrame:
+    """Per rater, and per value of the columns ``periods``: groups rated and the exact sum of their group weights."""
+    return weights.groupBy("rater_email", *periods).agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("weight_hundredths").alias("effective_hundredths"),
         F.sum("num_ratings").alias("num_ratings"),
-    ).select("rater_email", F.col("groups").cast("long"),
+    ).select("rater_email", *periods, F.col("groups").cast("long"),
              (F.col("effective_hundredths") / F.lit(100.0)).alias("effective_weight"),
              F.col("effective_hundredths").cast("long"), F.col("num_ratings").cast("long"))
 

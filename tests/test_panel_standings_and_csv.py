@@ -9,7 +9,7 @@ from equirank.operators import bias, panel
 from equirank.plans.csv_job import run_csv_job
 from equirank.plans.pipeline import ScoredSession
 from equirank.plans.reports import InputValidationError, read_rater_csv
-from equirank.plans.standings import standing_by_round
+from equirank.plans.standings import ratings_by_round, standing_by_round
 from equirank.sources.csv_forms import CsvParseError
 from equirank.sources.tables import FORM_ROUNDS, MEMBERS, PANEL_READERS, PANEL_SCORES, RATING_FORMS
 
@@ -64,6 +64,18 @@ def test_standings_equal_the_ranking_of_each_rounds_forms(spark):
         assert r["rank_change"] == (None if before is None else before - r["rank"])
 
 
+def test_a_rating_is_held_once_for_all_its_rounds(spark):
+    _, members, candidates = mock_tables(spark)
+    at = dt.datetime(2031, 5, 2, 9)
+    # Ben scores 12 again in round 3. What comes in round 4 was submitted before that.
+    forms = [(1, at, at, "ana", 11, 4, 1, None), (2, at, at, "ben", 12, 2, 1, None),
+             (4, at + dt.timedelta(days=2), at, "ben", 12, 5, 3, None), (3, at + dt.timedelta(days=1), at, "ben", 12, 1, 4, None)]
+    rounds = spark.createDataFrame([(n, None, at, at) for n in (1, 2, 3, 4)], FORM_ROUNDS)
+    got = ratings_by_round(spark.createDataFrame(forms, RATING_FORMS), members, candidates, rounds).collect()
+    assert sorted((r["rater_email"], r["score"], r["rounds"]) for r in got) == [
+        ("ana", 4, [1, 2, 3, 4]), ("ben", 2, [1, 2]), ("ben", 5, [3]), ("ben", 5, [4])]
+
+
 def write_csv(folder, **files):
     folder.mkdir()
     for name, text in files.items():
