@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equirank.operators.cleaning import resolve_against, sound_keys
+from equirank.operators.cleaning import read_sound_keys, resolve_against, scored_against
 from equirank.operators.votes import VALID_VOTES
 from equirank.plans.incremental import ratings_table
-from equirank.runtime import materialize
 from equirank.sources.tables import DISCUSSION_VOTES, RATING_FORMS
 
 QUARANTINE_COLUMNS = ("response_id", "reason", "rater_email", "candidate_number", "score",
@@ -89,22 +88,12 @@ def ingest_forms(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
 
 # -------------------------------------------------------------- quarantine
 
-def _read_rosters(members: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound keys of both rosters, read and written once before a stream starts."""
-    raters, groups = sound_keys(members, candidates)
-    return materialize(raters, "stream_raters"), materialize(groups, "stream_candidates")
-
-
 def _quarantine_stream(stream: DataFrame, rosters: tuple[DataFrame, DataFrame]) -> DataFrame:
     resolved = resolve_against(stream, *rosters)
     return (resolved.filter(F.col("reason").isNotNull()).dropDuplicates(["response_id"])
             .select(*QUARANTINE_COLUMNS))
 
 
-def _eligible(batch: DataFrame, rosters: tuple[DataFrame, DataFrame]) -> DataFrame:
-    return resolve_against(batch, *rosters).where("reason is null and score is not null")
-
-
 def quarantine_forms(spark: SparkSession, source_dir: str, members: DataFrame,
                      candidates: DataFrame, sink_dir: str, checkpoint_dir: str,
                      files_per_batch: int | None = None) -> DataFrame:
@@ -113,7 +102,7 @@ def quarantine_forms(spark: SparkSession, source_dir: str, members: DataFrame,
     The rosters are read in full before the stream starts (stream-static joins).
     """
     stream = read_stream(spark, source_dir, RATING_FORMS, files_per_batch)
-    failing = _quarantine_stream(stream, _read_rosters(members, candidates))
+    failing = _quarantine_stream(stream, read_sound_keys(members, candidates))
     _run(failing.writeStream.format("parquet").option("path", sink_dir).outputMode("append"),
          checkpoint_dir)
     return spark.read.parquet(sink_dir)
@@ -131,13 +120,13 @@ def upsert_latest_scores(spark: SparkSession, source_dir: str, members: DataFram
     changes nothing, and neither does a batch that a restart repeats.
     Quarantined responses go to their own table.
     """
-    stream, rosters = read_stream(spark, source_dir, RATING_FORMS, files_per_batch), _read_rosters(members, candidates)
+    stream, rosters = read_stream(spark, source_dir, RATING_FORMS, files_per_batch), read_sound_keys(members, candidates)
     _run(_quarantine_stream(stream, rosters).writeStream.format("parquet")
          .option("path", quarantine_dir).outputMode("append"), f"{checkpoint_dir}/quarantine")
     table = ratings_table(table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(materialize(_eligible(batch, rosters), "eligible_responses"))
+        table.merge(scored_against(batch, *rosters))
 
     _run(stream.writeStream.foreachBatch(merge), f"{checkpoint_dir}/upsert")
     return table.read(spark)
@@ -162,13 +151,12 @@ def candidate_running_scores(spark: SparkSession, source_dir: str, members: Data
     it are then summed up anew from their buckets of that table, and their
     whole rows are written. A repeated batch writes the same rows again.
     """
-    stream, rosters = read_stream(spark, source_dir, RATING_FORMS, files_per_batch), _read_rosters(members, candidates)
+    stream, rosters = read_stream(spark, source_dir, RATING_FORMS, files_per_batch), read_sound_keys(members, candidates)
     table = ratings_table(table_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        eligible = materialize(_eligible(batch, rosters), "eligible_responses")
-        table.merge(eligible)
-        touched = eligible.select("candidate_number").distinct()
+        table.merge(scored_against(batch, *rosters))
+        touched = batch.select("candidate_number").distinct()
         totals = (table.read_buckets_of(touched).join(touched, "candidate_number", "left_semi").groupBy("candidate_number")
                   .agg(F.count("*").alias("num_raters"), F.sum("score").alias("score_sum"), F.avg("score").alias("unweighted_score")))
         batch_log_writer(log_dir)(totals, batch_id)
@@ -204,7 +192,7 @@ def daily_window_counts(spark: SparkSession, source_dir: str, members: DataFrame
     stream = read_stream(spark, source_dir, RATING_FORMS, files_per_batch).withWatermark(
         "submitted_at", f"{allowed_lateness} 1 day 1 second")
     once = stream.dropDuplicates(["response_id", "submitted_at"])
-    counted = resolve_against(once, *_read_rosters(members, candidates)).where("reason is null and score is not null")
+    counted = resolve_against(once, *read_sound_keys(members, candidates)).where("reason is null and score is not null")
     on_time = counted.where(F.col("received_at") <= F.window("submitted_at", "1 day").end + F.expr(f"INTERVAL {allowed_lateness}"))
     agg = (on_time.groupBy(F.window("submitted_at", "1 day").alias("w"), "candidate_group")
            .agg(F.count(F.lit(1)).alias("responses"), F.avg("score").alias("mean_score"))

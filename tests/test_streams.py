@@ -65,6 +65,13 @@ def test_running_scores_replace_old_ones(session):
     assert session(streams.candidate_running_scores, "table", "log") == [[(1, 2, 7, 3.5)], [(1, 2, 5, 2.5), (2, 1, 4, 4.0)]]
 
 
+@pytest.mark.parametrize("job, side", [(streams.upsert_latest_scores, "quarantine"), (streams.candidate_running_scores, "log")])
+def test_streams_write_each_newer_score_once(spark, session, tmp_path, job, side):
+    session(job, "table", side)
+    written = spark.read.schema("response_id long").parquet(f"{tmp_path}/table/data/*/*")
+    assert sorted(row[0] for row in written.collect()) == [1, 2, 5, 7]
+
+
 def test_days_count_responses_that_arrive_in_time(session):
     late = [*SECOND, form(9, 0, "cat@x.org", 1, 1, delay=37)]
     first, second = session(streams.daily_window_counts, "log", deliveries=(FIRST, late))
