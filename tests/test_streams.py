@@ -68,7 +68,7 @@ def test_running_scores_replace_old_ones(session):
 @pytest.mark.parametrize("job, side", [(streams.upsert_latest_scores, "quarantine"), (streams.candidate_running_scores, "log")])
 def test_streams_write_each_newer_score_once(spark, session, tmp_path, job, side):
     session(job, "table", side)
-    written = spark.read.schema("response_id long").parquet(f"{tmp_path}/table/data/*/*")
+    written = spark.read.schema("response_id long").parquet(f"{tmp_path}/table/data/*/bucket=*")
     assert sorted(row[0] for row in written.collect()) == [1, 2, 5, 7]
 
 
