@@ -34,6 +34,13 @@ def test_audit_counts_every_row_once(session):
     assert empty == dict.fromkeys(AUDIT, 0)
 
 
+def test_responses_without_a_rater_match_no_email(spark, session):
+    forms, members, candidates = session
+    # Response 7 has no rater; the made-up email is its id.
+    numbered = members.union(spark.createDataFrame([("7", "Seven", 1)], members.schema))
+    assert cleaning.cleaning_audit(forms, numbered, candidates).first().asDict() == AUDIT
+
+
 def test_ratings_and_audit_come_from_one_pass(session, tmp_path):
     clean, audit = cleaning.clean_and_audit(*session)
     assert audit.first().asDict() == AUDIT

@@ -68,3 +68,17 @@ def test_forms_scan_reads_only_needed_columns(spark, small_dir):
         schema = line.split("ReadSchema:")[-1]
         assert "notes" not in schema and "form_round" not in schema
         assert "received_at" not in schema
+
+
+def test_cleaning_deals_out_the_forms_twice(spark, small_dir):
+    """Once by candidate and once by rater, whatever is counted per response and per pair; each roster once."""
+    from equirank.operators import cleaning
+    from equirank.sources.tables import load_session
+    s, setting = load_session(spark, small_dir), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if the rosters were too large to broadcast
+    try:
+        text = plan_text(cleaning.cleaning_audit(s.forms, s.members, s.candidates))
+    finally:
+        spark.conf.set(setting, before)
+    assert text.count("Exchange hashpartitioning") == 4
